@@ -28,7 +28,11 @@ def spark():
         "local[4]",
         app_name="registrar-tests",
         shuffle_partitions=4,
-        conf={"spark.ui.showConsoleProgress": "false", "spark.checkpoint.dir": checkpoint},
+        conf={
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": checkpoint,
+            "spark.driver.memory": "6g",
+        },
     )
     yield session
     session.stop()
