@@ -245,6 +245,7 @@ def apply_requests(
     first_audit_id: int | Column = 1,
     atomic: bool = False,
     chunk_size: int = DEFAULT_CHUNK,
+    resolved: DataFrame | None = None,
 ) -> RequestResult:
     """Apply ``requests`` to ``state`` (enrollments without exact repeats).
 
@@ -260,7 +261,8 @@ def apply_requests(
         next_id = F.coalesce(state.agg(F.max("enrollment_id")).scalar(), F.lit(0)) + F.lit(1)
     elif not isinstance(next_id, Column):
         next_id = F.lit(next_id)
-    resolved = resolve(state, requests, students, courses, chunk_size)
+    if resolved is None:
+        resolved = resolve(state, requests, students, courses, chunk_size)
     new_ids = _new_ids(resolved, next_id)
     gen_ids = new_ids.select(F.col("request_id").alias("gen_key"), F.col("new_id").alias("gen_id"))
     accepted = resolved.where(F.col("accepted")).join(gen_ids, "gen_key", "left")

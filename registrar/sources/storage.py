@@ -79,3 +79,13 @@ def latest_committed_run(spark: SparkSession, parent: str) -> str | None:
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new Parquet table; an existing folder is an error."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def committed_runs(spark: SparkSession, parent: str) -> list[tuple[str, dict]]:
+    """Every committed run folder under ``parent`` with its marker payload."""
+    runs = []
+    for name in list_dirs(spark, parent):
+        payload = read_marker(spark, f"{parent}/{name}")
+        if payload is not None:
+            runs.append((f"{parent}/{name}", payload))
+    return runs
