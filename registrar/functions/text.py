@@ -108,20 +108,30 @@ def _half(col: Column) -> Column:
     return F.floor(col / F.lit(2)).cast("long")
 
 
-def utf16_statement(text: Column, start_offset: Column, end_offset: Column) -> Column:
+def utf16_units(text: Column) -> Column:
+    """The UTF-16LE encoding of a text (two bytes per code unit)."""
+    return F.encode(text, "UTF-16LE")
+
+
+def utf16_trimmed_bytes(text: Column) -> Column:
+    """Byte length of the UTF-16LE encoding of the text without trailing spaces."""
+    return F.octet_length(F.encode(F.rtrim(text), "UTF-16LE"))
+
+
+def utf16_statement(
+    units: Column, trimmed_bytes: Column, start_offset: Column, end_offset: Column
+) -> Column:
     """Cut a statement out of a batch text by UTF-16 byte offsets.
 
-    Offsets count two bytes per UTF-16 code unit; the end is inclusive and -1
-    means the end of the text without trailing spaces. The cut is taken on the
-    UTF-16 encoding, so characters outside the Basic Multilingual Plane count
-    as two units; a surrogate half left alone by the cut becomes U+FFFD. The
-    result is empty when the start lies past the end and NULL when an offset
-    is NULL.
+    ``units`` and ``trimmed_bytes`` come from ``utf16_units`` and
+    ``utf16_trimmed_bytes`` of the text, so a text shared by many requests is
+    encoded once. Offsets count two bytes per UTF-16 code unit; the end is
+    inclusive and -1 means the end of the text without trailing spaces.
+    Characters outside the Basic Multilingual Plane count as two units; a
+    surrogate half left alone by the cut becomes U+FFFD. The result is empty
+    when the start lies past the end and NULL when an offset is NULL.
     """
-    units = F.encode(text, "UTF-16LE")
-    end = F.when(
-        end_offset == F.lit(-1), F.octet_length(F.encode(F.rtrim(text), "UTF-16LE"))
-    ).otherwise(end_offset)
+    end = F.when(end_offset == F.lit(-1), trimmed_bytes).otherwise(end_offset)
     first_unit = _half(start_offset)
     unit_count = _half(end - start_offset) + F.lit(1)
     piece = F.substr(units, first_unit * 2 + 1, F.greatest(unit_count, F.lit(0)) * 2)
@@ -141,4 +151,5 @@ def utf16_statement(text: Column, start_offset: Column, end_offset: Column) -> C
         F.decode(core, "UTF-16LE"),
         F.when(lone_high_last, F.lit(replacement)).otherwise(F.lit("")),
     )
-    return F.when(start_offset.isNull() | end_offset.isNull() | text.isNull(), F.lit(None)).otherwise(cut)
+    missing = start_offset.isNull() | end_offset.isNull() | units.isNull()
+    return F.when(missing, F.lit(None)).otherwise(cut)

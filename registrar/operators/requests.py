@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.operators.numbering import dense_number
+from registrar.session import materialize
 
 TRIPLE = ["student_id", "course_id", "semester"]
 OPS = ("ADD", "REMOVE", "UPDATE")
@@ -262,8 +263,8 @@ def apply_requests(
     elif not isinstance(next_id, Column):
         next_id = F.lit(next_id)
     if resolved is None:
-        resolved = resolve(state, requests, students, courses, chunk_size)
-    new_ids = _new_ids(resolved, next_id)
+        resolved = materialize(resolve(state, requests, students, courses, chunk_size))
+    new_ids = materialize(_new_ids(resolved, next_id))
     gen_ids = new_ids.select(F.col("request_id").alias("gen_key"), F.col("new_id").alias("gen_id"))
     accepted = resolved.where(F.col("accepted")).join(gen_ids, "gen_key", "left")
 

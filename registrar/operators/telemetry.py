@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.functions.text import simple_lower, utf16_statement
+from registrar.functions.text import simple_lower, utf16_statement, utf16_trimmed_bytes, utf16_units
 
 _COUNTERS = ("user_seeks", "user_scans", "user_lookups", "user_updates")
 _INDEX_KEY = ["database_id", "object_id", "index_id"]
@@ -69,7 +69,13 @@ def active_requests_report(
     mine = requests.where(
         (F.col("database_id") == F.lit(database_id)) & (F.col("session_id") != F.lit(own_session))
     )
-    with_text = mine.join(sql_texts.select("sql_handle", "text"), "sql_handle")
+    # Encode each batch text once, before it meets its (possibly many) requests.
+    encoded = sql_texts.select(
+        "sql_handle",
+        utf16_units(F.col("text")).alias("_units"),
+        utf16_trimmed_bytes(F.col("text")).alias("_trimmed_bytes"),
+    )
+    with_text = mine.join(encoded, "sql_handle")
     named = with_text.join(db_names.select("database_id", "db_name"), "database_id", "left")
     return named.select(
         "session_id",
@@ -81,7 +87,10 @@ def active_requests_report(
         "total_elapsed_time",
         "db_name",
         utf16_statement(
-            F.col("text"), F.col("statement_start_offset"), F.col("statement_end_offset")
+            F.col("_units"),
+            F.col("_trimmed_bytes"),
+            F.col("statement_start_offset"),
+            F.col("statement_end_offset"),
         ).alias("running_query"),
     ).orderBy(F.col("total_elapsed_time").desc())
 

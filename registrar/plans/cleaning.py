@@ -22,21 +22,24 @@ from pyspark.sql import functions as F
 
 from registrar.operators import cleaning, integrity, reports
 from registrar.schemas import RECORD_TABLES
-from registrar.session import fresh_dir
+from registrar.session import fresh_dir, materialize
 from registrar.sources import storage
 from registrar.sources.tables import read_table, read_tables
 
 
-def survivor_maps(db: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def survivor_maps(db: dict[str, DataFrame], keep: bool = True) -> dict[str, DataFrame]:
     """Duplicate maps (id -> survivor_id) of students, professors and courses.
 
-    Computed on normalized names, so padding and case do not matter.
+    Computed on normalized names, so padding and case do not matter. Each map
+    is used twice (dropping duplicates, repointing children), so with
+    ``keep`` it is computed once and checkpointed.
     """
-    return {
+    maps = {
         "students": cleaning.student_survivors(cleaning.normalize_names(db["students"])),
         "professors": cleaning.professor_survivors(cleaning.normalize_names(db["professors"])),
         "courses": cleaning.course_survivors(db["courses"]),
     }
+    return {name: materialize(df) for name, df in maps.items()} if keep else maps
 
 
 def clean_tables(
@@ -74,7 +77,7 @@ def run_cleaning(spark: SparkSession, db: dict[str, DataFrame], out_dir: str) ->
     """
     run = storage.new_run(out_dir)
     maps = {}
-    for name, df in survivor_maps(db).items():
+    for name, df in survivor_maps(db, keep=False).items():
         storage.write_table(df, f"{run}/maps/{name}")
         maps[name] = spark.read.parquet(f"{run}/maps/{name}")
     cleaned = clean_tables(db, maps)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators import requests as rq
-from registrar.session import fresh_dir
+from registrar.session import fresh_dir, materialize
 from registrar.sources import storage
 from registrar.sources.tables import read_tables
 
@@ -60,7 +60,7 @@ def run_request_batch(
         next_id = (state.agg(F.max("enrollment_id")).first()[0] or 0) + 1
     # The decisions feed every output; cut the lineage once instead of
     # recomputing the scans for each write.
-    resolved = rq.resolve(state, requests, students, courses).checkpoint(eager=True)
+    resolved = materialize(rq.resolve(state, requests, students, courses))
     result = rq.apply_requests(
         state,
         requests,

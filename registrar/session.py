@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package relies on: adaptive execution (runtime
 # join choice, partition coalescing, skew splitting) and a fixed time zone.
@@ -66,3 +66,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder, named for its purpose."""
     return f"{shared_dir(spark)}/registrar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (reliable checkpoint).
+
+    Used where one intermediate result feeds several outputs, so that it is
+    neither recomputed per output nor kept as an ever longer plan. The data
+    goes to the shared checkpoint folder, so it survives losing executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
