@@ -228,3 +228,39 @@ def cleaned_credit_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clean_tables(_raw(spark, data_dir))
     return reports.top_courses(c["departments"], c["courses"], c["enrollments"])
+
+
+REPORTS = ("department_stats", "student_ranking", "credit_pivot", "top_courses")
+
+
+def run_university_reports(spark: SparkSession, db: dict[str, DataFrame], out_dir: str) -> str:
+    """Clean ``db``, publish the cleaned tables, then compute and publish the four reports.
+
+    The reports read the published cleaned tables, not the cleaning plan, so
+    each report job starts from stored data. Returns the reports folder.
+    """
+    cleaned_run = run_cleaning(spark, db, f"{out_dir.rstrip('/')}/cleaned")
+    c = {name: spark.read.parquet(f"{cleaned_run}/{name}") for name in RECORD_TABLES}
+    outputs = {
+        "department_stats": reports.department_stats(
+            c["departments"], c["professors"], c["students"], c["courses"], c["enrollments"]
+        ),
+        "student_ranking": reports.student_ranking(c["students"], c["courses"], c["enrollments"]),
+        "credit_pivot": reports.credit_pivot(c["departments"], c["courses"]),
+        "top_courses": reports.top_courses(c["departments"], c["courses"], c["enrollments"]),
+    }
+    run = storage.new_run(f"{out_dir.rstrip('/')}/reports")
+    for name in REPORTS:
+        storage.write_table(outputs[name], f"{run}/{name}")
+    storage.write_marker(
+        spark,
+        run,
+        {"committed_at": datetime.now(timezone.utc).isoformat(), "cleaned": cleaned_run, "reports": list(REPORTS)},
+    )
+    return run
+
+
+def university_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled job: clean the raw tables and write the four reports; rows per report."""
+    run = run_university_reports(spark, _raw(spark, data_dir), fresh_dir(spark, "university-reports"))
+    return table_counts({name: spark.read.parquet(f"{run}/{name}") for name in REPORTS}, "rows")
