@@ -155,7 +155,9 @@ def deduplicate_enrollments(
     with its own grade. The result keeps every input column.
     """
     columns = enrollments.columns
-    distinct_rows = enrollments.dropDuplicates(["enrollment_id"])
+    # Rows sharing an enrollment_id are exact copies, so a plain distinct
+    # (hash aggregation on all columns) removes them.
+    distinct_rows = enrollments.distinct()
     repointed = repoint(distinct_rows, "student_id", students_map, "student_id")
     repointed = repoint(repointed, "course_id", courses_map, "course_id")
     triple = ["student_id", "course_id", "semester"]

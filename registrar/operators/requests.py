@@ -76,7 +76,7 @@ def normalized_op(op: Column) -> Column:
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (resent copies are the same request), op normalized."""
-    return requests.dropDuplicates(["request_id"]).withColumn("op", normalized_op(F.col("op")))
+    return requests.distinct().withColumn("op", normalized_op(F.col("op")))
 
 
 def _grade_ok(grade: Column) -> Column:

@@ -27,7 +27,7 @@ BATCH_OUTPUTS = ("state", "outcomes", "audit", "quarantine", "counts")
 
 def initial_state(enrollments: DataFrame) -> DataFrame:
     """Enrollments without exact repeats (copies share their enrollment_id)."""
-    return enrollments.dropDuplicates(["enrollment_id"]).select(*rq.STATE_COLUMNS)
+    return enrollments.select(*rq.STATE_COLUMNS).distinct()
 
 
 def run_request_batch(

@@ -11,7 +11,9 @@ Exactly-once behaviour on top of the at-least-once ``foreachBatch``:
 * every batch publishes into its own folder, marked committed last;
 * a batch id that already has a committed folder is skipped when replayed;
 * the committed marker carries the highest request id applied; a request at
-  or below it is a resent copy and is dropped, so it is applied once;
+  or below it is checked against the request ids already applied and
+  dropped when it is a resent copy, so it is applied once (a request that is
+  merely late is still applied);
 * the streaming checkpoint records the source offsets, so a restarted query
   resumes after the last batch Spark completed.
 
@@ -82,7 +84,10 @@ class EnrollmentBatchWriter:
             next_id = (state.agg(F.max("enrollment_id")).first()[0] or 0) + 1
             next_audit_id, high_water = 1, None
         if high_water is not None:
-            batch = batch.where(F.col("request_id") > F.lit(high_water))
+            applied = stream_outcomes(self.spark, self.out_dir).select("request_id")
+            fresh = batch.where(F.col("request_id") > F.lit(high_water))
+            late = batch.where(F.col("request_id") <= F.lit(high_water)).join(applied, "request_id", "left_anti")
+            batch = fresh.unionByName(late)
         folder = storage.new_run(_batches_dir(self.out_dir)).replace(
             "/run-", f"/batch-{batch_id:010d}-"
         )
