@@ -25,6 +25,8 @@ where a chunk is a range of request ids. Each chunk first receives what
 happened in the earlier chunks of its triple as a small carry-in: a
 per-(triple, chunk) summary, scanned by chunk (one row per chunk, not per
 request), joined back. No task ever holds more than one chunk of one triple.
+When all request ids of a batch fall into one chunk the carry-in is empty
+and its stages are left out of the plan.
 
 Numbering: new enrollment ids and audit ids are global running numbers; they
 are assigned with ``dense_number`` (bucketed on request id ranges) instead of
@@ -112,6 +114,13 @@ def _static_checks(req: DataFrame, students: DataFrame, courses: DataFrame) -> D
     return checked.withColumn("static_reason", reason).drop("_known_student", "_known_course")
 
 
+def _single_chunk(requests: DataFrame, chunk_size: int) -> bool:
+    """True when every request id of the batch lies in the same chunk."""
+    chunk = F.floor(F.col("request_id") / F.lit(chunk_size))
+    low, high = requests.agg(F.min(chunk), F.max(chunk)).first()
+    return low is None or low == high
+
+
 def _carry(summary: DataFrame, cols: list[str]) -> DataFrame:
     """For each (triple, chunk): the last non-NULL value of ``cols`` in earlier chunks."""
     earlier = Window.partitionBy(*TRIPLE).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -165,17 +174,30 @@ def resolve(
         .withColumn("chunk", F.floor(F.col("request_id") / F.lit(chunk_size)).cast("long"))
     )
 
+    single = _single_chunk(requests, chunk_size)
+
+    def with_carry(df: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
+        if single:
+            grade_type = state.schema["grade"].dataType
+            empty = {
+                "ar_op": F.lit(None).cast("string"),
+                "acc_ar": F.lit(None).cast("struct<op:string,request_id:bigint>"),
+                "acc_ev": F.lit(None).cast(f"struct<op:string,grade:{grade_type.simpleString()}>"),
+            }
+            for c in cols:
+                df = df.withColumn(f"carry_{c}", empty[c])
+            return df
+        return df.join(_carry(summary, cols), [*TRIPLE, "chunk"], "left")
+
     # Scan 1: presence before each request.
     ar_op = F.when(F.col("op").isin("ADD", "REMOVE"), F.col("op"))
-    carry1 = _carry(
-        good.groupBy(*TRIPLE, "chunk").agg(_last_in_chunk(ar_op).alias("ar_op")), ["ar_op"]
-    )
     in_chunk = (
         Window.partitionBy(*TRIPLE, "chunk").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
     )
     prev_ar = F.coalesce(F.last(ar_op, ignorenulls=True).over(in_chunk), F.col("carry_ar_op"))
     present = F.when(prev_ar.isNotNull(), prev_ar == "ADD").otherwise(F.col("init_min_id").isNotNull())
-    decided = good.join(carry1, [*TRIPLE, "chunk"], "left").withColumn("_present", present)
+    summary1 = None if single else good.groupBy(*TRIPLE, "chunk").agg(_last_in_chunk(ar_op).alias("ar_op"))
+    decided = with_carry(good, summary1, ["ar_op"]).withColumn("_present", present)
     reason = (
         F.when((F.col("op") == "ADD") & F.col("_present"), F.lit("ALREADY_ENROLLED"))
         .when((F.col("op") != "ADD") & ~F.col("_present"), F.lit("NOT_ENROLLED"))
@@ -194,20 +216,17 @@ def resolve(
     )
     acc_ev = F.when(F.col("accepted"), F.struct(F.col("op").alias("op"), F.col("grade").alias("grade")))
     decided = decided.withColumn("acc_ar", acc_ar).withColumn("acc_ev", acc_ev)
-    carry2 = _carry(
-        decided.groupBy(*TRIPLE, "chunk").agg(
-            _last_in_chunk(F.col("acc_ar")).alias("acc_ar"),
-            _last_in_chunk(F.col("acc_ev")).alias("acc_ev"),
-        ),
-        ["acc_ar", "acc_ev"],
+    summary2 = None if single else decided.groupBy(*TRIPLE, "chunk").agg(
+        _last_in_chunk(F.col("acc_ar")).alias("acc_ar"),
+        _last_in_chunk(F.col("acc_ev")).alias("acc_ev"),
     )
-    with_carry = decided.join(carry2, [*TRIPLE, "chunk"], "left")
+    carried = with_carry(decided, summary2, ["acc_ar", "acc_ev"])
     prev_acc_ar = F.coalesce(F.last("acc_ar", ignorenulls=True).over(in_chunk), F.col("carry_acc_ar"))
     prev_acc_ev = F.coalesce(F.last("acc_ev", ignorenulls=True).over(in_chunk), F.col("carry_acc_ev"))
     gen_key = F.when(F.col("op") == "ADD", F.col("request_id")).when(
         prev_acc_ar.getField("op") == "ADD", prev_acc_ar.getField("request_id")
     )
-    resolved_good = with_carry.select(
+    resolved_good = carried.select(
         "request_id",
         "ts",
         "op",
