@@ -10,9 +10,9 @@ These helpers keep the heavy work partitioned:
   over salted sub-groups, each sub-group keeps its own first k, and the final
   pick looks at no more than ``salt_buckets * k`` rows per group, so a group
   holding a large share of the rows never lands in one task whole.
-* ``dense_rank_by_value`` ranks the *distinct* values of each group and joins
-  the rank back, so the sorted window sees one row per distinct value instead
-  of one per row.
+* ``dense_rank_by_value`` ranks the *distinct* values of each group, spread
+  over value-range buckets, and joins the rank back, so no window sorts a
+  whole large group.
 """
 
 from __future__ import annotations
@@ -83,12 +83,33 @@ def dense_rank_by_value(
     group_cols: Sequence[str],
     value_col: str,
     rank_col: str,
+    bucket: Column | None = None,
     descending: bool = True,
 ) -> DataFrame:
-    """Dense rank of ``value_col`` inside each group, equal values sharing a rank."""
+    """Dense rank of ``value_col`` inside each group, equal values sharing a rank.
+
+    Only distinct (group, value) pairs are ranked. They are spread over
+    ``bucket`` (a non-decreasing function of the value, for example
+    ``floor(value)``): each bucket counts its distinct values, a window per
+    group over the bucket counts (one row per bucket) gives every bucket the
+    number of values ranked before it, and values are numbered inside their
+    (group, bucket). A group with many distinct values is thereby split over
+    its buckets instead of being sorted in one task.
+    """
     values = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull()).distinct()
+    bucket = bucket if bucket is not None else F.floor(F.col(value_col))
+    values = values.withColumn("_dr_bucket", bucket)
+    per_bucket = values.groupBy(*group_cols, "_dr_bucket").agg(F.count(F.lit(1)).alias("_dr_n"))
+    bucket_order = F.col("_dr_bucket").desc() if descending else F.col("_dr_bucket").asc()
+    before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *group_cols, "_dr_bucket", F.coalesce(F.sum("_dr_n").over(before), F.lit(0)).alias("_dr_offset")
+    )
     order = F.col(value_col).desc() if descending else F.col(value_col).asc()
-    ranked = values.withColumn(
-        rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(order))
+    within = Window.partitionBy(*group_cols, "_dr_bucket").orderBy(order)
+    ranked = (
+        values.join(offsets, [*group_cols, "_dr_bucket"])
+        .withColumn(rank_col, F.col("_dr_offset") + F.row_number().over(within))
+        .drop("_dr_bucket", "_dr_offset")
     )
     return df.join(ranked, [*group_cols, value_col], "left")

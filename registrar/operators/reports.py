@@ -163,7 +163,10 @@ def student_ranking(students: DataFrame, courses: DataFrame, enrollments: DataFr
     named = per_department.join(
         students.select("student_id", F.col("name").alias("student_name")), "student_id"
     )
-    ranked = dense_rank_by_value(named, ["department_id"], "avg_grade", "rank_in_dept")
+    # Means lie in 0..100: buckets of a tenth of a grade point.
+    ranked = dense_rank_by_value(
+        named, ["department_id"], "avg_grade", "rank_in_dept", bucket=F.floor(F.col("avg_grade") * 10)
+    )
     return ranked.select(
         "department_id",
         "student_id",
