@@ -43,9 +43,14 @@ def survivor_maps(db: dict[str, DataFrame], keep: bool = True) -> dict[str, Data
 
 
 def clean_tables(
-    db: dict[str, DataFrame], maps: dict[str, DataFrame] | None = None
+    db: dict[str, DataFrame], maps: dict[str, DataFrame] | None = None, with_emails: bool = True
 ) -> dict[str, DataFrame]:
-    """The five cleaned record tables, as lazy DataFrames."""
+    """The five cleaned record tables, as lazy DataFrames.
+
+    ``with_emails=False`` leaves out e-mail regeneration (the e-mail columns
+    then hold the validated addresses only); reports that never read e-mails
+    use it, because the optimizer cannot prune the regeneration join itself.
+    """
     maps = maps or survivor_maps(db)
     students = cleaning.nullify_invalid_emails(cleaning.normalize_names(db["students"]))
     professors = cleaning.nullify_invalid_emails(cleaning.normalize_names(db["professors"]))
@@ -57,8 +62,9 @@ def clean_tables(
         db["departments"], "head_of_department", professor_map, "head_of_department"
     )
     enrollments = cleaning.deduplicate_enrollments(db["enrollments"], maps["students"], maps["courses"])
-    students = cleaning.regenerate_emails(students, "student_id", cleaning.STUDENT_DOMAIN)
-    professors = cleaning.regenerate_emails(professors, "professor_id", cleaning.PROFESSOR_DOMAIN)
+    if with_emails:
+        students = cleaning.regenerate_emails(students, "student_id", cleaning.STUDENT_DOMAIN)
+        professors = cleaning.regenerate_emails(professors, "professor_id", cleaning.PROFESSOR_DOMAIN)
     courses = cleaning.harmonize_credits(courses)
     return {
         "departments": departments.select(*db["departments"].columns),
@@ -207,26 +213,26 @@ def department_head_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean_tables(_raw(spark, data_dir))
+    c = clean_tables(_raw(spark, data_dir), with_emails=False)
     return reports.department_stats(
         c["departments"], c["professors"], c["students"], c["courses"], c["enrollments"]
     ).orderBy("department_name", "department_id")
 
 
 def cleaned_student_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean_tables(_raw(spark, data_dir))
+    c = clean_tables(_raw(spark, data_dir), with_emails=False)
     return reports.student_ranking(c["students"], c["courses"], c["enrollments"]).orderBy(
         "department_id", "rank_in_dept", "student_name", "student_id"
     )
 
 
 def cleaned_credit_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean_tables(_raw(spark, data_dir))
+    c = clean_tables(_raw(spark, data_dir), with_emails=False)
     return reports.credit_pivot(c["departments"], c["courses"]).orderBy("department_name")
 
 
 def cleaned_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = clean_tables(_raw(spark, data_dir))
+    c = clean_tables(_raw(spark, data_dir), with_emails=False)
     return reports.top_courses(c["departments"], c["courses"], c["enrollments"])
 
 

@@ -178,3 +178,22 @@ def test_published_cleaning_run(spark, tmp_path):
     published = cleaning_jobs.read_cleaned(spark, str(tmp_path / "cleaned"))
     assert published["students"].count() <= raw["students"].count()
     assert spark.read.parquet(f"{run}/integrity").count() == len(integrity.INTEGRITY_RULES)
+
+
+def test_cleaned_reports_equal_reports_on_published_tables(spark, tmp_path):
+    from registrar.operators import reports
+
+    path = data_dir("odd")
+    cleaning_jobs.run_cleaning(spark, read_tables(spark, path, RECORD_TABLES), str(tmp_path / "c"))
+    c = cleaning_jobs.read_cleaned(spark, str(tmp_path / "c"))
+    pairs = [
+        (cleaning_jobs.cleaned_department_stats(spark, path),
+         reports.department_stats(c["departments"], c["professors"], c["students"], c["courses"], c["enrollments"])),
+        (cleaning_jobs.cleaned_student_ranking(spark, path),
+         reports.student_ranking(c["students"], c["courses"], c["enrollments"])),
+        (cleaning_jobs.cleaned_credit_pivot(spark, path), reports.credit_pivot(c["departments"], c["courses"])),
+        (cleaning_jobs.cleaned_top_courses(spark, path),
+         reports.top_courses(c["departments"], c["courses"], c["enrollments"])),
+    ]
+    for lazy, published in pairs:
+        assert rows_of(lazy) == rows_of(published)
