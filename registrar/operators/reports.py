@@ -232,6 +232,36 @@ def top_courses(
     )
 
 
+def semester_grade_summary(courses: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Grading progress per (department, semester).
+
+    Counts enrollment rows of the department's courses, graded and not yet
+    graded, and the exact mean of the graded ones. Enrollments of unknown
+    courses are left out; exact repeats count, as in the other reports.
+    """
+    per_course = enrollments.groupBy("course_id", "semester").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("grade").alias("n_graded"),
+        F.sum(hundredths(F.col("grade"))).alias("grade_hundredths"),
+    )
+    per_department = (
+        per_course.join(courses.select("course_id", "department_id"), "course_id")
+        .groupBy("department_id", "semester")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_graded").alias("n_graded"),
+            F.sum("grade_hundredths").alias("grade_hundredths"),
+        )
+    )
+    return per_department.select(
+        "department_id",
+        "semester",
+        F.col("n_graded").cast("long").alias("graded"),
+        (F.col("n_rows") - F.col("n_graded")).cast("long").alias("ungraded"),
+        exact_mean_of_hundredths(F.col("grade_hundredths"), F.col("n_graded")).alias("avg_grade"),
+    )
+
+
 def preview(df: DataFrame, key: str, n: int = 50, newest_first: bool = False) -> DataFrame:
     """The first ``n`` rows by ``key`` (the last ``n`` with ``newest_first``)."""
     order = F.col(key).desc() if newest_first else F.col(key).asc()
@@ -312,6 +342,17 @@ LIMIT 5
 
 HIGH_GRADES_SQL = "SELECT * FROM enrollments WHERE grade > 80"
 
+SEMESTER_GRADE_SUMMARY_SQL = """
+SELECT c.department_id, e.semester,
+       COUNT(e.grade) AS graded,
+       COUNT(*) - COUNT(e.grade) AS ungraded,
+       CAST(CAST(SUM(CAST(e.grade * 100 AS BIGINT)) AS BIGINT) AS DOUBLE)
+           / CAST(COUNT(e.grade) * 100 AS DOUBLE) AS avg_grade
+FROM enrollments e
+JOIN courses c ON c.course_id = e.course_id
+GROUP BY c.department_id, e.semester
+"""
+
 PREVIEW_STUDENTS_SQL = "SELECT * FROM students ORDER BY student_id LIMIT 50"
 PREVIEW_PROFESSORS_SQL = "SELECT * FROM professors ORDER BY professor_id LIMIT 50"
 PREVIEW_DEPARTMENTS_SQL = "SELECT * FROM departments ORDER BY department_id LIMIT 50"

@@ -46,6 +46,11 @@ def top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_courses(t["departments"], t["courses"], t["enrollments"])
 
 
+def semester_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("courses", "enrollments"))
+    return reports.semester_grade_summary(t["courses"], t["enrollments"]).orderBy("department_id", "semester")
+
+
 def high_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.high_grades(read_table(spark, data_dir, "enrollments"))
 

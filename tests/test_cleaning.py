@@ -21,10 +21,6 @@ from registrar.sources.tables import read_tables
 WS = re.compile(r"[\s\u0085   -     　]+")
 
 
-def _simple_lower(text):
-    return "".join(c.lower() if len(c.lower()) == 1 else c for c in text).replace("İ".lower(), "i")
-
-
 def _simple_upper(char):
     up = char.upper()
     if len(up) == 1:

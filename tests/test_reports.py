@@ -21,6 +21,7 @@ CASES = [
     ("credit_pivot", report_jobs.credit_pivot, reports.CREDIT_PIVOT_SQL),
     ("top_courses", report_jobs.top_courses, reports.TOP_COURSES_SQL),
     ("high_grades", report_jobs.high_grades, reports.HIGH_GRADES_SQL),
+    ("semester_grade_summary", report_jobs.semester_grade_summary, reports.SEMESTER_GRADE_SUMMARY_SQL),
     ("preview_students", report_jobs.preview_students, reports.PREVIEW_STUDENTS_SQL),
     ("preview_professors", report_jobs.preview_professors, reports.PREVIEW_PROFESSORS_SQL),
     ("preview_departments", report_jobs.preview_departments, reports.PREVIEW_DEPARTMENTS_SQL),
