@@ -274,8 +274,8 @@ def high_grades(enrollments: DataFrame, above: float = 80) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables, used to test the reports above.
-# It deliberately follows the original fan-out join for department_stats so
-# that it checks the pre-aggregated plan independently.
+# department_stats is written as the plain five-way fan-out join so that it
+# checks the pre-aggregated plan independently.
 DEPARTMENT_STATS_SQL = """
 SELECT d.department_id,
        d.name AS department_name,

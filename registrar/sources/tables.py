@@ -1,6 +1,6 @@
 """Reading the stored tables with their declared schemas.
 
-Columns bind by position, as in the original bulk load; a file whose column
+Columns bind by position, as in a bulk load of exported files; a file whose column
 count or types differ from the declaration is refused.
 """
 
