@@ -43,6 +43,7 @@ def run_request_batch(
     atomic: bool = False,
     folder: str | None = None,
     previous_max_request_id: int | None = None,
+    write_state: bool = True,
 ) -> str:
     """Apply one batch and publish its outputs under ``out_dir``; return the folder.
 
@@ -54,6 +55,8 @@ def run_request_batch(
 
     With ``atomic`` any failing request rejects the whole batch: the outcomes
     say so, the published state is the input state and the audit is empty.
+    ``write_state=False`` leaves the state out (a stream keeps only periodic
+    snapshots and rebuilds the state in between from the audit).
     """
     folder = folder or storage.new_run(out_dir)
     if next_id is None:
@@ -87,7 +90,8 @@ def run_request_batch(
         new_state = state.select(*rq.STATE_COLUMNS)
         audit = audit.limit(0)
     storage.write_table(outcomes, f"{folder}/outcomes")
-    storage.write_table(new_state, f"{folder}/state")
+    if write_state:
+        storage.write_table(new_state, f"{folder}/state")
     storage.write_table(audit.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{folder}/audit")
     storage.write_table(rq.quarantine(requests), f"{folder}/quarantine")
     written = spark.read.parquet(f"{folder}/outcomes")
@@ -103,6 +107,7 @@ def run_request_batch(
             "committed_at": datetime.now(timezone.utc).isoformat(),
             "batch_id": batch_id,
             "rejected": bool(rejected),
+            "has_state": bool(write_state),
             "next_id": int(next_id) + (0 if rejected else int(totals["adds"])),
             "next_audit_id": int(first_audit_id) + int(audit_rows),
             "max_request_id": max(
@@ -115,7 +120,11 @@ def run_request_batch(
 
 
 def read_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in BATCH_OUTPUTS}
+    return {
+        name: spark.read.parquet(f"{folder}/{name}")
+        for name in BATCH_OUTPUTS
+        if storage.exists(spark, f"{folder}/{name}")
+    }
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -231,7 +240,8 @@ def enrollment_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrollment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from registrar.streaming.enrollment_stream import stream_state
 
-    return stream_state(spark, _stream_run(spark, data_dir))
+    out_dir = _stream_run(spark, data_dir)
+    return stream_state(spark, out_dir, _inputs(spark, data_dir)[0])
 
 
 def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,11 @@ Exactly-once behaviour on top of the at-least-once ``foreachBatch``:
   resumes after the last batch Spark completed.
 
 The enrollment state lives in the published batch folders, so no streaming
-state store or watermark is needed; ``ts`` plays no part in ordering.
+state store or watermark is needed; ``ts`` plays no part in ordering. Every
+``snapshot_every`` batches a full state snapshot is written; in between, the
+current state is the last snapshot (or the initial state) with the audit
+journal of the later batches replayed onto it, so a batch writes only what
+changed.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from registrar.operators.requests import rebuild_state
 from registrar.plans.requests import run_request_batch
 from registrar.schemas import ENROLLMENT_REQUESTS
 from registrar.sources import storage
@@ -53,6 +58,17 @@ def committed_batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str,
     return sorted((payload["batch_id"], folder, payload) for folder, payload in runs)
 
 
+def current_state(spark: SparkSession, initial_state: DataFrame, out_dir: str) -> DataFrame:
+    """The state after every committed batch: last snapshot plus later audit."""
+    batches = committed_batches(spark, out_dir)
+    snapshots = [(b, folder) for b, folder, payload in batches if payload.get("has_state", True)]
+    base_batch, base = (snapshots[-1][0], spark.read.parquet(f"{snapshots[-1][1]}/state")) if snapshots else (-1, initial_state)
+    later = [f"{folder}/audit" for b, folder, _ in batches if b > base_batch]
+    if not later:
+        return base
+    return rebuild_state(base, spark.read.parquet(*later))
+
+
 class EnrollmentBatchWriter:
     """The ``foreachBatch`` handler: apply one micro-batch and publish it."""
 
@@ -63,20 +79,22 @@ class EnrollmentBatchWriter:
         students: DataFrame,
         courses: DataFrame,
         out_dir: str,
+        snapshot_every: int = 10,
     ):
         self.spark = spark
         self.initial_state = initial_state
         self.students = students
         self.courses = courses
         self.out_dir = out_dir
+        self.snapshot_every = max(1, snapshot_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         done = committed_batches(self.spark, self.out_dir)
         if any(b == batch_id for b, _, _ in done):
             return
         if done:
-            _, folder, last = done[-1]
-            state = self.spark.read.parquet(f"{folder}/state")
+            _, _, last = done[-1]
+            state = current_state(self.spark, self.initial_state, self.out_dir)
             next_id, next_audit_id = last["next_id"], last["next_audit_id"]
             high_water = last["max_request_id"]
         else:
@@ -103,6 +121,7 @@ class EnrollmentBatchWriter:
             first_audit_id=next_audit_id,
             folder=folder,
             previous_max_request_id=high_water,
+            write_state=(batch_id + 1) % self.snapshot_every == 0,
         )
 
 
@@ -117,6 +136,7 @@ def start_enrollment_stream(
     files_per_batch: int | None = None,
     file_pattern: str | None = None,
     available_now: bool = True,
+    snapshot_every: int = 10,
 ) -> StreamingQuery:
     """Start the request stream over the Parquet files of ``source_dir``.
 
@@ -131,7 +151,7 @@ def start_enrollment_stream(
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     requests = reader.parquet(source_dir)
-    writer = EnrollmentBatchWriter(spark, initial_state, students, courses, out_dir)
+    writer = EnrollmentBatchWriter(spark, initial_state, students, courses, out_dir, snapshot_every)
     stream = requests.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")
     return stream.start()
@@ -154,12 +174,9 @@ def stream_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     return _union(spark, out_dir, "audit")
 
 
-def stream_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The enrollment state published by the latest committed batch."""
-    batches = committed_batches(spark, out_dir)
-    if not batches:
-        raise FileNotFoundError(f"no committed stream batch under {out_dir}")
-    return spark.read.parquet(f"{batches[-1][1]}/state")
+def stream_state(spark: SparkSession, out_dir: str, initial_state: DataFrame) -> DataFrame:
+    """The enrollment state after every committed batch of the stream."""
+    return current_state(spark, initial_state, out_dir)
 
 
 def stream_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def _stage_request_files(spark, folder, target):
     return requests
 
 
-def test_stream_equals_batch_across_restarts(spark, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [10, 2])
+def test_stream_equals_batch_across_restarts(spark, tmp_path, snapshot_every):
     folder = "sf0.001"
     t = read_tables(spark, data_dir(folder), ["enrollments", "students", "courses"])
     state = request_jobs.initial_state(t["enrollments"])
@@ -131,17 +132,17 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
 
     arrive(0)
     arrive(1)
-    q = es.start_enrollment_stream(spark, source, state, t["students"], t["courses"], out, checkpoint, files_per_batch=1)
+    q = es.start_enrollment_stream(spark, source, state, t["students"], t["courses"], out, checkpoint, files_per_batch=1, snapshot_every=snapshot_every)
     q.awaitTermination()
     assert len(es.committed_batches(spark, out)) == 2
     arrive(2)
     arrive(3)
-    q = es.start_enrollment_stream(spark, source, state, t["students"], t["courses"], out, checkpoint, files_per_batch=1)
+    q = es.start_enrollment_stream(spark, source, state, t["students"], t["courses"], out, checkpoint, files_per_batch=1, snapshot_every=snapshot_every)
     q.awaitTermination()
     batches = es.committed_batches(spark, out)
     assert [b for b, _, _ in batches] == [0, 1, 2, 3]
     # A replayed batch writes nothing new.
-    writer = es.EnrollmentBatchWriter(spark, state, t["students"], t["courses"], out)
+    writer = es.EnrollmentBatchWriter(spark, state, t["students"], t["courses"], out, snapshot_every)
     writer(spark.read.parquet(source), 3)
     assert len(es.committed_batches(spark, out)) == 4
 
@@ -150,7 +151,9 @@ def test_stream_equals_batch_across_restarts(spark, tmp_path):
     batch = rq.apply_requests(state, requests, t["students"], t["courses"])
     got = sorted(tuple(r) for r in es.stream_outcomes(spark, out).collect())
     assert got == sorted(tuple(r) for r in batch.outcomes.collect())
-    assert sorted(tuple(r) for r in es.stream_state(spark, out).collect()) == sorted(tuple(r) for r in batch.state.collect())
+    assert sorted(tuple(r) for r in es.stream_state(spark, out, state).collect()) == sorted(tuple(r) for r in batch.state.collect())
+    snapshots = [b for b, _, p in batches if p["has_state"]]
+    assert snapshots == [b for b in range(4) if (b + 1) % snapshot_every == 0]
     audit = es.stream_audit(spark, out).select(*rq.AUDIT_COLUMNS)
     assert sorted(tuple(r) for r in audit.collect()) == sorted(tuple(r) for r in batch.audit.collect())
     counts = {r.reason: r.requests for r in es.stream_counts(spark, out).collect()}
