@@ -27,12 +27,13 @@ from registrar.sources import storage
 from registrar.sources.tables import read_table, read_tables
 
 
-def survivor_maps(db: dict[str, DataFrame], keep: bool = True) -> dict[str, DataFrame]:
+def survivor_maps(db: dict[str, DataFrame], keep: bool = False) -> dict[str, DataFrame]:
     """Duplicate maps (id -> survivor_id) of students, professors and courses.
 
     Computed on normalized names, so padding and case do not matter. Each map
-    is used twice (dropping duplicates, repointing children), so with
-    ``keep`` it is computed once and checkpointed.
+    is used twice (dropping duplicates, repointing children); within one plan
+    the two uses share their exchanges, and with ``keep`` each map is
+    computed once and checkpointed for use across several jobs.
     """
     maps = {
         "students": cleaning.student_survivors(cleaning.normalize_names(db["students"])),
@@ -83,7 +84,7 @@ def run_cleaning(spark: SparkSession, db: dict[str, DataFrame], out_dir: str) ->
     """
     run = storage.new_run(out_dir)
     maps = {}
-    for name, df in survivor_maps(db, keep=False).items():
+    for name, df in survivor_maps(db).items():
         storage.write_table(df, f"{run}/maps/{name}")
         maps[name] = spark.read.parquet(f"{run}/maps/{name}")
     cleaned = clean_tables(db, maps)
