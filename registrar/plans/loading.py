@@ -29,8 +29,10 @@ def run_raw_load(
     """Validate every raw file, then write them all unchanged; return the folder.
 
     ``file_format`` is 'parquet' (``<name>.parquet`` files) or 'csv'
-    (``<name>`` CSV folders or files with a header). Any column-count or type
-    mismatch raises before anything is written.
+    (``<name>`` folders or ``<name>.csv`` files with a header). A Parquet file
+    whose column count or types differ raises before anything is written; a
+    malformed CSV row fails the job while writing. Either way the commit
+    marker is never written, so nothing is published.
     """
     if file_format == "parquet":
         loaded = {

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from registrar.sources.storage import exists
+
 _EMPTY_SENTINEL = "\u0000\u0001empty\u0001\u0000"
 
 WRITE_OPTIONS = {
@@ -75,6 +77,17 @@ def export_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
         write_csv(df, f"{out_dir.rstrip('/')}/{name}")
 
 
+def _table_location(spark: SparkSession, in_dir: str, name: str) -> str:
+    folder = f"{in_dir.rstrip('/')}/{name}"
+    return folder if exists(spark, folder) else f"{folder}.csv"
+
+
 def load_csv(spark: SparkSession, in_dir: str, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
-    """Read the CSV folder (or ``<name>.csv`` file) of every table in ``schemas``."""
-    return {name: read_csv(spark, f"{in_dir.rstrip('/')}/{name}", schema) for name, schema in schemas.items()}
+    """Read the CSV folder ``<name>`` or file ``<name>.csv`` of every table in ``schemas``.
+
+    The header line is skipped whatever its column names (a UTF-8 byte-order
+    mark before it is accepted); columns bind by position.
+    """
+    return {
+        name: read_csv(spark, _table_location(spark, in_dir, name), schema) for name, schema in schemas.items()
+    }

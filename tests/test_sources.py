@@ -50,6 +50,27 @@ def test_csv_round_trip_of_stored_tables(spark, tmp_path):
         assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0, name
 
 
+def test_load_csv_files_with_bom_and_other_header_names(spark, tmp_path):
+    # made up for the test: an export with a byte-order mark and CamelCase headers
+    text = (
+        "\ufeffDepartmentID,Name,HeadOfDepartment,student_fullname\n"
+        "1,  Art  ,,stamp\n"
+        '2,"Math, Pure",7,stamp\n'
+        '3,"Say ""hi""",,stamp\n'
+    )
+    (tmp_path / "departments.csv").write_text(text, encoding="utf-8")
+    loaded = csv_tables.load_csv(spark, str(tmp_path), {"departments": schemas.DEPARTMENTS})["departments"]
+    assert sorted(tuple(r) for r in loaded.collect()) == [
+        (1, "  Art  ", None, "stamp"),
+        (2, "Math, Pure", 7, "stamp"),
+        (3, 'Say "hi"', None, "stamp"),
+    ]
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "departments.csv").write_text("a,b,c,d\nx,y,z,w\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        csv_tables.load_csv(spark, str(tmp_path / "bad"), {"departments": schemas.DEPARTMENTS})["departments"].collect()
+
+
 def test_schema_mismatch_is_refused(spark):
     wrong = spark.createDataFrame([(1, "a")], "department_id string, name string")
     with pytest.raises(SchemaMismatch):
