@@ -164,3 +164,15 @@ def deduplicate_enrollments(
     rest = [c for c in columns if c not in triple]
     first = repointed.groupBy(*triple).agg(F.min(F.struct(*rest)).alias("_first"))
     return first.select(*triple, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*columns)
+
+
+# Reference SQL (DuckDB) for the credit rule, used to test harmonize_credits.
+HARMONIZE_CREDITS_SQL = """
+SELECT course_id,
+       CASE WHEN credits IS NULL THEN NULL
+            WHEN credits <= 2 THEN 1
+            WHEN credits <= 4 THEN 3
+            WHEN credits <= 7 THEN 6
+            ELSE 8 END AS credits
+FROM courses
+"""

@@ -141,6 +141,7 @@ def test_deduplicate_students_and_enrollments(spark):
 
 
 CHECKS = [
+    ("harmonize_credits", cleaning_jobs.harmonize_credits, cleaning.HARMONIZE_CREDITS_SQL),
     ("validate_integrity", cleaning_jobs.validate_integrity, integrity.VALIDATE_INTEGRITY_SQL),
     ("orphan_enrollments", cleaning_jobs.orphan_enrollments, integrity.ORPHAN_ENROLLMENTS_SQL),
     ("department_head_check", cleaning_jobs.department_head_check, integrity.DEPARTMENT_HEAD_CHECK_SQL),
