@@ -12,8 +12,9 @@ Design notes for large inputs:
   ``Expand`` of several distinct counts is needed.
 * Means are exact: integer sums of hundredths divided once.
 * The student ranking aggregates to one row per (department, student) first
-  and ranks distinct mean values, so the sorted window never holds a whole
-  large department.
+  (checkpointed, as the ranking reads it three times) and ranks distinct mean
+  values in value-range buckets, so no sorted window holds a whole large
+  department.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from registrar.functions.numeric import (
     hundredths,
 )
 from registrar.operators.numbering import dense_rank_by_value
+from registrar.session import materialize
 
 DEPARTMENT_STATS_COLUMNS = (
     "department_id",
@@ -160,8 +162,10 @@ def student_ranking(students: DataFrame, courses: DataFrame, enrollments: DataFr
         )
         .withColumn("avg_grade", exact_mean_of_hundredths(F.col("grade_hundredths"), F.col("n_graded")))
     )
-    named = per_department.join(
-        students.select("student_id", F.col("name").alias("student_name")), "student_id"
+    # One row per (department, student); the ranking reads it three times, so
+    # it is computed once and checkpointed.
+    named = materialize(
+        per_department.join(students.select("student_id", F.col("name").alias("student_name")), "student_id")
     )
     # Means lie in 0..100: buckets of a tenth of a grade point.
     ranked = dense_rank_by_value(

@@ -401,8 +401,12 @@ def _audit_rows(state: DataFrame, accepted: DataFrame, new_ids: DataFrame, first
         new_grade.alias("new_grade"),
     )
 
-    audit = inserts.unionByName(on_added).unionByName(initial_rows).where(
-        (F.col("action") != "UPDATE") | ~F.col("old_grade").eqNullSafe(F.col("new_grade"))
+    # Numbering reads the rows twice (bucket counts, then the numbers), and
+    # they come from a join with the whole state, so they are computed once.
+    audit = materialize(
+        inserts.unionByName(on_added).unionByName(initial_rows).where(
+            (F.col("action") != "UPDATE") | ~F.col("old_grade").eqNullSafe(F.col("new_grade"))
+        )
     )
     start = first_audit_id if isinstance(first_audit_id, Column) else F.lit(first_audit_id)
     numbered = dense_number(

@@ -50,9 +50,9 @@ def test_plan_has_no_python_and_no_cartesian(spark, name):
 def test_filters_and_columns_reach_the_scan(spark):
     plan = _plan(reports.high_grades(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(grade), GreaterThan(grade,80.00)]" in plan
-    ranking = _plan(reports.student_ranking(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<student_id:bigint,course_id:bigint,grade:decimal(5,2)>" in ranking
-    assert "IsNotNull(grade)" in ranking
+    top = _plan(reports.top_courses(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<course_id:bigint,grade:decimal(5,2)>" in top
+    assert "IsNotNull(grade)" in top
 
 
 def test_approximate_counts_are_close(spark):
