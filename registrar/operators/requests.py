@@ -35,8 +35,6 @@ a window over the whole table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,14 +60,25 @@ AUDIT_COLUMNS = (
 )
 
 
-@dataclass
 class RequestResult:
-    """Lazy outputs of applying a batch of requests."""
+    """Outputs of applying a batch of requests.
+
+    ``outcomes`` and ``state`` are lazy DataFrames; ``audit`` is built on
+    first use, so callers that need no audit do not pay for it.
+    """
 
-    outcomes: DataFrame
-    state: DataFrame
-    audit: DataFrame
-    resolved: DataFrame
+    def __init__(self, outcomes: DataFrame, state: DataFrame, audit_builder, resolved: DataFrame):
+        self.outcomes = outcomes
+        self.state = state
+        self.resolved = resolved
+        self._audit_builder = audit_builder
+        self._audit: DataFrame | None = None
+
+    @property
+    def audit(self) -> DataFrame:
+        if self._audit is None:
+            self._audit = self._audit_builder()
+        return self._audit
 
 
 def normalized_op(op: Column) -> Column:
@@ -331,7 +340,8 @@ def apply_requests(
     )
     new_state = kept_initial.unionByName(kept_added)
 
-    audit = _audit_rows(state, accepted, new_ids, first_audit_id)
+    def audit() -> DataFrame:
+        return _audit_rows(state, accepted, new_ids, first_audit_id)
 
     if atomic:
         failures = resolved.where(~F.col("accepted")).agg(F.count(F.lit(1))).scalar()
@@ -345,8 +355,12 @@ def apply_requests(
             F.when(rejected, F.lit(None).cast("long")).otherwise(F.col("enrollment_id")).alias("enrollment_id"),
         )
         new_state = new_state.where(~rejected).unionByName(state.where(rejected))
-        audit = audit.where(~rejected)
-    return RequestResult(outcomes=outcomes, state=new_state, audit=audit, resolved=resolved)
+        unfiltered = audit
+
+        def audit() -> DataFrame:
+            return unfiltered().where(~rejected)
+
+    return RequestResult(outcomes, new_state, audit, resolved)
 
 
 def _audit_rows(state: DataFrame, accepted: DataFrame, new_ids: DataFrame, first_audit_id) -> DataFrame:
