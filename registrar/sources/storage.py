@@ -11,6 +11,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_committed"
 
@@ -65,15 +66,10 @@ def new_run(parent: str) -> str:
 
 def latest_committed_run(spark: SparkSession, parent: str) -> str | None:
     """The most recently committed run folder under ``parent``."""
-    best, best_at = None, None
-    for name in list_dirs(spark, parent):
-        payload = read_marker(spark, f"{parent}/{name}")
-        if payload is None:
-            continue
-        at = payload.get("committed_at", "")
-        if best_at is None or at >= best_at:
-            best, best_at = f"{parent}/{name}", at
-    return best
+    runs = committed_runs(spark, parent)
+    if not runs:
+        return None
+    return max(runs, key=lambda run: run[1].get("committed_at", ""))[0]
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -82,10 +78,23 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def committed_runs(spark: SparkSession, parent: str) -> list[tuple[str, dict]]:
-    """Every committed run folder under ``parent`` with its marker payload."""
-    runs = []
-    for name in list_dirs(spark, parent):
-        payload = read_marker(spark, f"{parent}/{name}")
-        if payload is not None:
-            runs.append((f"{parent}/{name}", payload))
-    return runs
+    """Every committed run folder under ``parent`` with its marker payload.
+
+    Markers are found with file-system calls and all payloads are read in one
+    Spark read, so the cost does not grow by one job per run.
+    """
+    names = [
+        name for name in list_dirs(spark, parent) if exists(spark, f"{parent}/{name}/{COMMIT_MARKER}/_SUCCESS")
+    ]
+    if not names:
+        return []
+    rows = (
+        spark.read.text([f"{parent}/{name}/{COMMIT_MARKER}" for name in names])
+        .select(F.input_file_name().alias("file"), "value")
+        .collect()
+    )
+    payloads = {}
+    for row in rows:
+        run_name = row["file"].rsplit(f"/{COMMIT_MARKER}/", 1)[0].rstrip("/").rsplit("/", 1)[-1]
+        payloads[run_name] = json.loads(row["value"])
+    return [(f"{parent}/{name}", payloads[name]) for name in names if name in payloads]
