@@ -53,6 +53,17 @@ def _count_where(df: DataFrame, condition) -> DataFrame:
     return df.agg(F.count_if(F.coalesce(condition, F.lit(False))).alias("violations"))
 
 
+def _counts_where(df: DataFrame, table: str, rules: dict[str, object]) -> DataFrame:
+    """Several counted rules of one table in a single pass, one row per rule."""
+    counted = df.agg(
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(rule) for rule, cond in rules.items()]
+    )
+    pairs = ", ".join(f"'{rule}', `{rule}`" for rule in rules)
+    return counted.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)").select(
+        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("long").alias("violations")
+    )
+
+
 def _labelled(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"),
@@ -87,13 +98,13 @@ def validate_integrity(db: dict[str, DataFrame]) -> DataFrame:
     head_problems = department_head_problems(departments, professors)
     parts = [
         _labelled(_repeated_rows(departments, ["department_id"]), "departments", "pk_unique"),
-        _labelled(
-            _count_where(head_problems, F.col("problem") == "no_such_professor"), "departments", "head_fk"
-        ),
-        _labelled(
-            _count_where(head_problems, F.col("problem") == "other_department"),
+        _counts_where(
+            head_problems,
             "departments",
-            "head_department",
+            {
+                "head_fk": F.col("problem") == "no_such_professor",
+                "head_department": F.col("problem") == "other_department",
+            },
         ),
         _labelled(_repeated_rows(professors, ["professor_id"]), "professors", "pk_unique"),
         _labelled(
@@ -108,11 +119,13 @@ def validate_integrity(db: dict[str, DataFrame]) -> DataFrame:
         _labelled(_repeated_rows(enrollments, ["enrollment_id"]), "enrollments", "pk_unique"),
         _labelled(_dangling(enrollments, "student_id", students, "student_id"), "enrollments", "student_fk"),
         _labelled(_dangling(enrollments, "course_id", courses, "course_id"), "enrollments", "course_fk"),
-        _labelled(
-            _count_where(enrollments, ~F.col("semester").between(1, 4)), "enrollments", "semester_domain"
-        ),
-        _labelled(
-            _count_where(enrollments, ~F.col("grade").between(0, 100)), "enrollments", "grade_domain"
+        _counts_where(
+            enrollments,
+            "enrollments",
+            {
+                "semester_domain": ~F.col("semester").between(1, 4),
+                "grade_domain": ~F.col("grade").between(0, 100),
+            },
         ),
         _labelled(
             _repeated_rows(enrollments, ["student_id", "course_id", "semester"]),
@@ -133,7 +146,8 @@ def orphan_enrollments(enrollments: DataFrame, students: DataFrame, courses: Dat
     computed on distinct ids first; they are small, so the final joins are
     cheap (adaptive execution broadcasts them when they are).
     """
-    rows = enrollments.dropDuplicates(["enrollment_id"]).select("enrollment_id", "student_id", "course_id")
+    # Rows sharing an enrollment_id are exact copies.
+    rows = enrollments.select("enrollment_id", "student_id", "course_id").distinct()
     unknown_students = (
         rows.select("student_id").distinct().join(students.select("student_id"), "student_id", "left_anti")
         .withColumn("_no_student", F.lit(True))
