@@ -175,7 +175,16 @@ def resolve(
         F.lit(None).cast(state.schema["grade"].dataType).alias("prev_grade"),
     )
 
-    initial = state.groupBy(*TRIPLE).agg(F.min("enrollment_id").alias("init_min_id"))
+    # Only triples named by the batch matter; for a batch much smaller than the
+    # state the semi-join is broadcast and untouched rows never shuffle.
+    touched = requests.select(*TRIPLE).where(
+        F.col("student_id").isNotNull() & F.col("course_id").isNotNull() & F.col("semester").isNotNull()
+    ).distinct()
+    initial = (
+        state.join(touched, TRIPLE, "left_semi")
+        .groupBy(*TRIPLE)
+        .agg(F.min("enrollment_id").alias("init_min_id"))
+    )
     good = (
         req.where(F.col("static_reason").isNull())
         .drop("static_reason")
