@@ -3,8 +3,10 @@
 The split pattern of these tokenizers never joins a space to the character
 before it unless that is white space too. A text may therefore be cut before
 each space that follows a visible character, and the parts treated one by one.
-Words repeat, so one result per word is kept; a full memo stops growing, and
-later new words are worked out anew each time, so memory stays bounded.
+New parts are cut further where the pattern always cuts: between a letter and
+the punctuation or line break after it, and around a single line break. Words
+repeat, so one result per word is kept; a full memo stops growing, and later
+new words are worked out anew each time, so memory stays bounded.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
+SPACE_SIGN = "Ġ"
 BYTE_BPE = "byte_bpe_50k.json"
 _CUT = re.compile(r"(?<=\S) ")
+_INNER_CUT = re.compile(r"(?<=[A-Za-zß-öø-ÿ])(?=[.,:;!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 def tokenizer_path(path: str | None) -> str:
@@ -36,18 +40,36 @@ def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
 
 
 class WordMemo(dict):
-    """``work(" " + word)`` for each word; None for what cannot stand alone."""
+    """The result for a space and a word, by word; None for what cannot stand alone.
+
+    ``work`` gives the result for a stretch of text; results of adjacent
+    stretches add up.
+    """
 
     def __init__(self, work: Callable[[str], object]):
         super().__init__()
-        self.work = work
+        self.direct = work
+        self.bare = functools.lru_cache(maxsize=MEMO_WORDS // 8)(work)
 
     def __missing__(self, word: str):
         result = None if not word or word[-1].isspace() else self.work(" " + word)
-        if len(self) < MEMO_WORDS:
+        # What holds a line break hardly ever comes again.
+        if len(self) < MEMO_WORDS and "\n" not in word:
             self[word] = result
         return result
 
+    def work(self, part: str):
+        """The result for any stretch that the split pattern treats by itself."""
+        if part[1:].isalpha():
+            return self.direct(part)
+        first, *others = _INNER_CUT.split(part)
+        if not others:
+            return self.direct(part)
+        result = self[first[1:]] if first[0] == " " else self.bare(first)
+        for other in others:
+            result += self.bare(other)
+        return result
+
     def parts(self, text: str) -> list:
         """The results of all parts of ``text``, in order."""
         first, *words = text.split(" ")
@@ -71,10 +93,17 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.memo = WordMemo(self._encode)
 
     def _encode(self, part: str) -> bytes:
-        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        word = part.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            # One unit of the split pattern, ready for the model but for the space's sign.
+            unit = word if len(word) == len(part) else SPACE_SIGN + word
+            ids = [token.id for token in self.model.tokenize(unit)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
     def __call__(self, text: str | None) -> bytes:
