@@ -3,7 +3,8 @@
 Two texts are linked when their shingle sets have a Jaccard similarity of at
 least so many per cent. Then the overlap T of the sets is so large that their
 rarest shingles can't all differ: each text is looked for only under a few of
-its rarest ones. Texts that meet there form search groups. Inside a group an
+its rarest ones, and only if enough of these occur elsewhere. Texts that meet
+under a shingle form a search group. Inside a group an
 inverted list per shingle tells which texts hold it, and a text's partners are
 those that occur on at least T of its lists. The short lists are merged
 through a heap; the long ones are only probed, by binary search, for texts
@@ -28,7 +29,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.llm.components import Forest, components, with_smallest
@@ -109,29 +110,40 @@ def common_shingles(docs: DataFrame, width: int, sample: int, keep: int) -> Rare
     )
 
 
+SKETCH = pa.schema(
+    [
+        ("size", pa.int64()),
+        ("node", pa.int64()),
+        ("expected", pa.int32()),
+        ("rare", pa.list_(pa.int64())),
+    ]
+)
+
+
 def sketch(
     spark: SparkSession, text: Column, width: int, per_cent: int, order: RareFirst
 ) -> Column:
-    """A struct of the set's size, its code ``node`` and the shingles to look it up under."""
+    """A struct of the set's size, its code ``node`` and its rarest shingles.
+
+    A set shares at least ``expected`` of these shingles with any partner. Both
+    look at spare + n of their own, where spare is how many may differ, so
+    they have n in common; a smaller partner has a somewhat smaller n.
+    """
     rare = spark.sparkContext.broadcast(order)
 
-    @F.arrow_udf("size long, node long, rare array<long>")
+    @F.arrow_udf("size long, node long, expected int, rare array<long>")
     def run(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
             found = shingles(text.as_py(), width)
             size = len(found)
-            first = rare.value.first(found, size - overlap_needed(size, per_cent) + 1) if size else found
-            rows.append((size, set_code(found) if size else None, first.view(np.int64)))
-        sizes, nodes, firsts = zip(*rows) if rows else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(sizes, pa.int64()),
-                pa.array(nodes, pa.int64()),
-                pa.array(firsts, pa.list_(pa.int64())),
-            ],
-            ["size", "node", "rare"],
-        )
+            smallest = overlap_needed(size, per_cent)
+            spare, least_spare = size - smallest, smallest - overlap_needed(smallest, per_cent)
+            rarest = rare.value.first(found, spare + spare // 2 + 1).view(np.int64)
+            rows.append((size, set_code(found) if size else None, least_spare // 2 + 1, rarest))
+        columns = zip(*rows) if rows else [()] * len(SKETCH)
+        arrays = [pa.array(column, field.type) for column, field in zip(columns, SKETCH)]
+        return pa.StructArray.from_arrays(arrays, fields=list(SKETCH))
 
     return run(text)
 
@@ -194,25 +206,66 @@ def search_groups(texts: DataFrame, routes: DataFrame, width: int, per_cent: int
     )
 
 
-def find_links(docs: DataFrame, sketches: DataFrame, width: int, per_cent: int) -> DataFrame:
-    """Links that connect all classes whose sets are similar enough, directly or over others."""
+def shared_shingles(looked_up: DataFrame) -> DataFrame:
+    """The shingles that two or more nodes are looked up under, with the least such node."""
+    shared = looked_up.groupBy(F.col("shingle").alias("of")).agg(
+        F.min("node").alias("group"), F.max("node").alias("last"), F.count("*").alias("uses")
+    )
+    return save(shared.where(F.col("group") < F.col("last")).drop("last"), "shared-shingles")
+
+
+def search_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes that share enough rare shingles with others, and the search groups they belong to.
+
+    The first result has a text's ``key`` per ``node``. A node that shares n
+    of its rare shingles with any partner may leave out the n - 1 of them that
+    are used most, and still meets the partner under one of the others.
+    """
+    classes = save(
+        sketches.where("node IS NOT NULL")
+        .groupBy(F.col("node").alias("of"))
+        .agg(F.count("*").alias("copies"), F.max("expected").alias("least"), F.min("text_key").alias("key")),
+        "text-classes",
+    )
     looked_up = sketches.select("node", F.explode("rare").alias("shingle"))
-    shared = save(
-        looked_up.groupBy(F.col("shingle").alias("of"))
-        .agg(F.min("node").alias("group"), F.max("node").alias("last"))
-        .where(F.col("group") < F.col("last"))
-        .drop("last"),
-        "shared-shingles",
+    shared = shared_shingles(looked_up).select("of", "uses")
+    found = looked_up.join(shared, F.col("shingle") == F.col("of")).drop("of")
+    # Every copy of a text has counted its shingles once more.
+    enough = F.col("count") >= F.col("least") * F.col("copies")
+    chosen = save(
+        save(found.groupBy("node").count(), "shared-counts")
+        .join(classes, F.col("node") == F.col("of"))
+        .where(enough)
+        .select("node", "key", "least"),
+        "candidates",
+    )
+    own = save(
+        sketches.withColumnRenamed("node", "of")
+        .join(chosen, (F.col("node") == F.col("of")) & (F.col("text_key") == F.col("key")))
+        .select("node", "least", "rare")
+        .dropDuplicates(["node"])
+        .select("node", "least", F.size("rare").alias("all"), F.explode("rare").alias("shingle")),
+        "candidate-shingles",
     )
-    members = save(
-        looked_up.join(shared, F.col("shingle") == F.col("of")).select("group", "node").distinct(),
-        "search-groups",
+    order = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
+    kept = (
+        own.join(shared, F.col("shingle") == F.col("of"))
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") >= F.col("least"))
+        .select("node", "shingle")
     )
-    keys = sketches.join(members.select("node").distinct(), "node", "left_semi")
-    keys = save(keys.groupBy("node").agg(F.min("text_key").alias("key")), "search-keys")
+    kept = save(kept, "search-shingles")
+    groups = shared_shingles(kept).select("of", "group")
+    members = kept.join(groups, F.col("shingle") == F.col("of")).select("group", "node").distinct()
+    return chosen, save(members, "search-groups")
+
+
+def find_links(docs: DataFrame, sketches: DataFrame, width: int, per_cent: int) -> DataFrame:
+    """Links that connect all classes whose sets are similar enough, directly or over others."""
+    chosen, members = search_members(sketches)
     texts = save(
         docs.select(F.xxhash64("text").alias("text_key"), "text")
-        .join(keys, F.col("text_key") == F.col("key"))
+        .join(chosen, F.col("text_key") == F.col("key"))
         .select("node", "text")
         .dropDuplicates(["node"]),
         "search-texts",
