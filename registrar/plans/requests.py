@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from registrar.operators import requests as rq
 from registrar.session import fresh_dir, materialize
 from registrar.sources import storage
-from registrar.sources.tables import read_tables
+from registrar.sources.tables import read_tables, table_path
 
 BATCH_OUTPUTS = ("state", "outcomes", "audit", "quarantine", "counts")
 
@@ -219,13 +219,12 @@ def _stream_run(spark: SparkSession, data_dir: str) -> str:
     out_dir = fresh_dir(spark, "request-stream")
     query = start_enrollment_stream(
         spark,
-        data_dir,
+        table_path(data_dir, "enrollment_requests"),
         state,
         students,
         courses,
         out_dir,
         f"{out_dir}/_checkpoint",
-        file_pattern="enrollment_requests.parquet",
     )
     query.awaitTermination()
     return out_dir

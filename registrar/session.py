@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints go when the data frames that use them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep little per-query metadata on the driver; long jobs run many plans.
     "spark.sql.ui.retainedExecutions": "20",
     "spark.ui.retainedJobs": "100",
@@ -56,13 +58,16 @@ def shared_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(base)
         return base.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # Spark has added a folder of its own to the one that was set.
+        return current.rstrip("/").rpartition("/")[0]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster run needs a shared folder"
         )
     base = tempfile.mkdtemp(prefix="registrar-")
-    spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
     return base
 

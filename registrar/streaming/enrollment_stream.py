@@ -27,6 +27,8 @@ changed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -106,9 +108,7 @@ class EnrollmentBatchWriter:
             fresh = batch.where(F.col("request_id") > F.lit(high_water))
             late = batch.where(F.col("request_id") <= F.lit(high_water)).join(applied, "request_id", "left_anti")
             batch = fresh.unionByName(late)
-        folder = storage.new_run(_batches_dir(self.out_dir)).replace(
-            "/run-", f"/batch-{batch_id:010d}-"
-        )
+        folder = f"{_batches_dir(self.out_dir)}/batch-{batch_id:010d}-{uuid.uuid4().hex[:12]}"
         run_request_batch(
             self.spark,
             state,
@@ -127,7 +127,7 @@ class EnrollmentBatchWriter:
 
 def start_enrollment_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     initial_state: DataFrame,
     students: DataFrame,
     courses: DataFrame,
@@ -138,7 +138,7 @@ def start_enrollment_stream(
     available_now: bool = True,
     snapshot_every: int = 10,
 ) -> StreamingQuery:
-    """Start the request stream over the Parquet files of ``source_dir``.
+    """Start the request stream over ``source``, a Parquet file or a folder of them.
 
     ``file_pattern`` restricts the files read (for example
     ``enrollment_requests*.parquet``); ``files_per_batch`` bounds each
@@ -150,7 +150,7 @@ def start_enrollment_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    requests = reader.parquet(source_dir)
+    requests = reader.parquet(source)
     writer = EnrollmentBatchWriter(spark, initial_state, students, courses, out_dir, snapshot_every)
     stream = requests.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")
