@@ -123,13 +123,6 @@ def _static_checks(req: DataFrame, students: DataFrame, courses: DataFrame) -> D
     return checked.withColumn("static_reason", reason).drop("_known_student", "_known_course")
 
 
-def _single_chunk(requests: DataFrame, chunk_size: int) -> bool:
-    """True when every request id of the batch lies in the same chunk."""
-    chunk = F.floor(F.col("request_id") / F.lit(chunk_size))
-    low, high = requests.agg(F.min(chunk), F.max(chunk)).first()
-    return low is None or low == high
-
-
 def _carry(summary: DataFrame, cols: list[str]) -> DataFrame:
     """For each (triple, chunk): the last non-NULL value of ``cols`` in earlier chunks."""
     earlier = Window.partitionBy(*TRIPLE).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -185,26 +178,15 @@ def resolve(
         .groupBy(*TRIPLE)
         .agg(F.min("enrollment_id").alias("init_min_id"))
     )
-    good = (
+    # The rows and their summary per chunk both use the checked requests.
+    good = materialize(
         req.where(F.col("static_reason").isNull())
         .drop("static_reason")
         .join(initial, TRIPLE, "left")
         .withColumn("chunk", F.floor(F.col("request_id") / F.lit(chunk_size)).cast("long"))
     )
 
-    single = _single_chunk(requests, chunk_size)
-
     def with_carry(df: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
-        if single:
-            grade_type = state.schema["grade"].dataType
-            empty = {
-                "ar_op": F.lit(None).cast("string"),
-                "acc_ar": F.lit(None).cast("struct<op:string,request_id:bigint>"),
-                "acc_ev": F.lit(None).cast(f"struct<op:string,grade:{grade_type.simpleString()}>"),
-            }
-            for c in cols:
-                df = df.withColumn(f"carry_{c}", empty[c])
-            return df
         return df.join(_carry(summary, cols), [*TRIPLE, "chunk"], "left")
 
     # Scan 1: presence before each request.
@@ -214,7 +196,7 @@ def resolve(
     )
     prev_ar = F.coalesce(F.last(ar_op, ignorenulls=True).over(in_chunk), F.col("carry_ar_op"))
     present = F.when(prev_ar.isNotNull(), prev_ar == "ADD").otherwise(F.col("init_min_id").isNotNull())
-    summary1 = None if single else good.groupBy(*TRIPLE, "chunk").agg(_last_in_chunk(ar_op).alias("ar_op"))
+    summary1 = good.groupBy(*TRIPLE, "chunk").agg(_last_in_chunk(ar_op).alias("ar_op"))
     decided = with_carry(good, summary1, ["ar_op"]).withColumn("_present", present)
     reason = (
         F.when((F.col("op") == "ADD") & F.col("_present"), F.lit("ALREADY_ENROLLED"))
@@ -233,8 +215,8 @@ def resolve(
         F.struct(F.col("op").alias("op"), F.col("request_id").alias("request_id")),
     )
     acc_ev = F.when(F.col("accepted"), F.struct(F.col("op").alias("op"), F.col("grade").alias("grade")))
-    decided = decided.withColumn("acc_ar", acc_ar).withColumn("acc_ev", acc_ev)
-    summary2 = None if single else decided.groupBy(*TRIPLE, "chunk").agg(
+    decided = materialize(decided.withColumn("acc_ar", acc_ar).withColumn("acc_ev", acc_ev))
+    summary2 = decided.groupBy(*TRIPLE, "chunk").agg(
         _last_in_chunk(F.col("acc_ar")).alias("acc_ar"),
         _last_in_chunk(F.col("acc_ev")).alias("acc_ev"),
     )
