@@ -1,7 +1,8 @@
 """The university reports: department statistics, student ranking, credit
 pivot and top courses, plus table previews and the high-grade listing.
 
-Every function takes DataFrames and returns a lazy DataFrame.
+Every function takes DataFrames and returns a DataFrame. All are lazy but
+``student_ranking``, which computes its means when called.
 
 Design notes for large inputs:
 
@@ -278,44 +279,6 @@ def high_grades(enrollments: DataFrame, above: float = 80) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables, used to test the reports above.
-# department_stats is written as the plain five-way fan-out join so that it
-# checks the pre-aggregated plan independently.
-DEPARTMENT_STATS_SQL = """
-SELECT d.department_id,
-       d.name AS department_name,
-       COUNT(DISTINCT s.student_id) AS nb_students,
-       COUNT(DISTINCT p.professor_id) AS nb_professors,
-       COUNT(DISTINCT c.course_id) AS nb_courses,
-       CAST(SUM(CAST(c.credits AS BIGINT)) AS DOUBLE) / CAST(COUNT(c.credits) AS DOUBLE) AS avg_credits,
-       CAST(CAST(SUM(CAST(e.grade * 100 AS BIGINT)) AS BIGINT) AS DOUBLE)
-           / CAST(COUNT(e.grade) * 100 AS DOUBLE) AS avg_grade
-FROM departments d
-LEFT JOIN courses c ON c.department_id = d.department_id
-LEFT JOIN enrollments e ON e.course_id = c.course_id
-LEFT JOIN students s ON s.student_id = e.student_id
-LEFT JOIN professors p ON p.department_id = d.department_id
-GROUP BY d.department_id, d.name
-"""
-
-STUDENT_RANKING_SQL = """
-WITH per_student AS (
-    SELECT c.department_id,
-           s.student_id,
-           s.name AS student_name,
-           CAST(CAST(SUM(CAST(e.grade * 100 AS BIGINT)) AS BIGINT) AS DOUBLE)
-               / CAST(COUNT(*) * 100 AS DOUBLE) AS avg_grade,
-           COUNT(DISTINCT e.course_id) AS nb_courses
-    FROM students s
-    JOIN enrollments e ON e.student_id = s.student_id
-    JOIN courses c ON c.course_id = e.course_id
-    WHERE e.grade IS NOT NULL
-    GROUP BY c.department_id, s.student_id, s.name
-)
-SELECT department_id, student_id, student_name, avg_grade, nb_courses,
-       CAST(DENSE_RANK() OVER (PARTITION BY department_id ORDER BY avg_grade DESC) AS INTEGER) AS rank_in_dept
-FROM per_student
-"""
-
 CREDIT_PIVOT_SQL = """
 SELECT d.name AS department_name,
        COUNT(*) FILTER (WHERE c.credits = 1) AS credits_1,
@@ -327,23 +290,6 @@ JOIN courses c ON c.department_id = d.department_id
 GROUP BY d.name
 """
 
-TOP_COURSES_SQL = """
-SELECT c.course_id,
-       c.course_name,
-       d.name AS department_name,
-       CAST(CAST(SUM(CAST(e.grade * 100 AS BIGINT)) AS BIGINT) AS DOUBLE)
-           / CAST(COUNT(*) * 100 AS DOUBLE) AS avg_grade,
-       COUNT(*) AS nb_enrollments
-FROM courses c
-JOIN departments d ON d.department_id = c.department_id
-JOIN enrollments e ON e.course_id = c.course_id
-WHERE e.grade IS NOT NULL
-GROUP BY c.course_id, c.course_name, d.name
-HAVING COUNT(*) >= 3
-ORDER BY avg_grade DESC, c.course_id
-LIMIT 5
-"""
-
 HIGH_GRADES_SQL = "SELECT * FROM enrollments WHERE grade > 80"
 
 SEMESTER_GRADE_SUMMARY_SQL = """

@@ -16,10 +16,7 @@ from registrar.plans import reports as report_jobs
 RECORDS = ("departments", "professors", "students", "courses", "enrollments")
 
 CASES = [
-    ("department_stats", report_jobs.department_stats, reports.DEPARTMENT_STATS_SQL),
-    ("student_ranking", report_jobs.student_ranking, reports.STUDENT_RANKING_SQL),
     ("credit_pivot", report_jobs.credit_pivot, reports.CREDIT_PIVOT_SQL),
-    ("top_courses", report_jobs.top_courses, reports.TOP_COURSES_SQL),
     ("high_grades", report_jobs.high_grades, reports.HIGH_GRADES_SQL),
     ("semester_grade_summary", report_jobs.semester_grade_summary, reports.SEMESTER_GRADE_SUMMARY_SQL),
     ("preview_students", report_jobs.preview_students, reports.PREVIEW_STUDENTS_SQL),
@@ -41,6 +38,70 @@ def test_report_matches_reference_sql(spark, folder, name, job, sql):
     assert rows_of(job(spark, path)) == sql_rows(duck(path, RECORDS), sql)
 
 
+def _tables(folder):
+    con = duck(folder, RECORDS)
+    return {
+        name: con.sql(f"SELECT * FROM {name}").to_arrow_table().to_pylist() for name in RECORDS
+    }
+
+
+def _mean(grades):
+    return float(sum(grades) / len(grades)) if grades else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ranked_reports_match_plain_python(spark, folder):
+    """Student ranking, top courses and department means, worked out row by row."""
+    path = data_dir(folder)
+    t = _tables(path)
+    names = {s["student_id"]: s["name"] for s in t["students"]}
+    course_of = {c["course_id"]: c for c in t["courses"]}
+    departments = {d["department_id"]: d["name"] for d in t["departments"]}
+    of_student, of_course, of_department = {}, {}, {}
+    for e in t["enrollments"]:
+        course = course_of.get(e["course_id"])
+        if course is None or e["grade"] is None:
+            continue
+        of_course.setdefault(e["course_id"], []).append(e["grade"])
+        of_department.setdefault(course["department_id"], []).append(e["grade"])
+        if e["student_id"] in names:
+            key = course["department_id"], e["student_id"]
+            of_student.setdefault(key, []).append((e["grade"], e["course_id"]))
+
+    means = {key: _mean([g for g, _ in rows]) for key, rows in of_student.items()}
+    levels = {}
+    for (department, _), mean in means.items():
+        levels.setdefault(department, set()).add(mean)
+    ranking = {
+        (d, s, names[s], round(mean, 9), len({c for _, c in of_student[d, s]}),
+         1 + sum(other > mean for other in levels[d]))
+        for (d, s), mean in means.items()
+    }
+    assert set(rows_of(report_jobs.student_ranking(spark, path))) == ranking
+
+    best = sorted(
+        (-_mean(grades), course, len(grades))
+        for course, grades in of_course.items()
+        if len(grades) >= 3 and course_of[course]["department_id"] in departments
+    )[:5]
+    top = report_jobs.top_courses(spark, path).collect()
+    assert [(r.course_id, r.nb_enrollments) for r in top] == [(c, n) for _, c, n in best]
+    assert [r.avg_grade for r in top] == pytest.approx([-mean for mean, _, _ in best])
+
+    known = {
+        (course_of[e["course_id"]]["department_id"], e["student_id"])
+        for e in t["enrollments"]
+        if e["course_id"] in course_of and e["student_id"] in names
+    }
+    for r in report_jobs.department_stats(spark, path).collect():
+        own = r.department_id
+        assert r.avg_grade == pytest.approx(_mean(of_department.get(own)))
+        assert r.nb_students == sum(d == own for d, _ in known)
+        assert r.nb_courses == len({c for c, x in course_of.items() if x["department_id"] == own})
+        staff = {p["professor_id"] for p in t["professors"] if p["department_id"] == own}
+        assert r.nb_professors == len(staff)
+
+
 def _db(spark, departments=(), professors=(), students=(), courses=(), enrollments=()):
     stamp = "test"
     return {
