@@ -81,8 +81,9 @@ def noisy_dataset(
     )
     students = materialize(gen.gen_students(spark, given, family, sizes["students"], as_of, seed, label))
     enrollments = gen.gen_enrollments(spark, students, courses, sizes["enrollments"], seed, label)
-    clubs = gen.gen_clubs(vocab.club_names, vocab.words, sizes["clubs"], seed, label)
-    memberships = gen.gen_student_clubs(spark, students, sizes["student_clubs"], sizes["clubs"], seed, label)
+    clubs = materialize(gen.gen_clubs(vocab.club_names, vocab.words, sizes["clubs"], seed, label))
+    # A small vocabulary gives fewer clubs than asked for.
+    memberships = gen.gen_student_clubs(spark, students, sizes["student_clubs"], clubs.count(), seed, label)
 
     professors = materialize(noise.inject_padding(professors, "professor_id", "name", 0.10, 1, seed + 5))
     professors = materialize(noise.inject_case(professors, "professor_id", "name", 0.20, seed + 6))

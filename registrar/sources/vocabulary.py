@@ -20,13 +20,16 @@ VOCABULARY_SCHEMA = StructType(
 )
 
 
-def load_vocabulary(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def load_vocabulary(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Flatten the catalogue to rows (kind, department_name, name).
 
     kind is 'department' (name is the department), 'course' (a course the
     department offers) or 'club' (department_name NULL).
+    By default a file is one object, indented or not; ``multi_line=False``
+    reads an object per line. Malformed files raise an error.
     """
-    raw = spark.read.schema(VOCABULARY_SCHEMA).option("multiLine", str(multi_line).lower()).json(path)
+    reader = spark.read.schema(VOCABULARY_SCHEMA).option("mode", "FAILFAST")
+    raw = reader.option("multiLine", str(multi_line).lower()).json(path)
     departments = raw.select(F.explode("departments_courses").alias("department_name", "courses"))
     courses = departments.select(
         F.lit("course").alias("kind"), "department_name", F.explode("courses").alias("name")

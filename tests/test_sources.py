@@ -5,6 +5,7 @@ with restarts and replayed batches."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from decimal import Decimal
 
@@ -107,8 +108,9 @@ def test_catalog_create_drop_and_select(spark, tmp_path):
 
 def test_vocabulary_flattens_objects(spark, tmp_path):
     path = tmp_path / "vocab.json"
-    path.write_text('{"departments_courses": {"Math": ["Algebra", "Topology"], "Art": ["Drawing"]}, "club_names": ["Chess", "Choir"]}')
-    rows = sorted(tuple(r) for r in load_vocabulary(spark, str(path), multi_line=True).collect())
+    catalogue = {"departments_courses": {"Math": ["Algebra", "Topology"], "Art": ["Drawing"]}, "club_names": ["Chess", "Choir"]}
+    path.write_text(json.dumps(catalogue, indent=2))
+    rows = sorted(tuple(r) for r in load_vocabulary(spark, str(path)).collect())
     assert ("course", "Math", "Topology") in rows and ("club", None, "Choir") in rows
     assert ("department", "Art", "Art") in rows and len(rows) == 7
 
