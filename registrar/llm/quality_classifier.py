@@ -27,7 +27,7 @@ from registrar.llm.inputs import id_remainder, read
 
 BITS = 18
 ALWAYS = 0
-MEMO_WORDS = 300_000
+MEMO_WORDS = 150_000
 _ECHO = np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
