@@ -12,7 +12,6 @@ so nothing is shuffled and no group of rows has to meet in one place.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -66,56 +65,71 @@ class Piece:
 
 
 class Packer:
-    """Packs pieces into sequences, one sequence at a time, from a bounded pool."""
+    """Packs pieces into sequences, one sequence at a time, from a bounded pool.
+
+    Pieces with the same demand wait in one row of ``demands``; a row that
+    runs empty is used again.
+    """
 
     def __init__(self, limits: Limits):
         self.limits = limits
-        self.pool: dict[tuple[int, int], list[Piece]] = defaultdict(list)
+        self.row_of: dict[tuple[int, int], int] = {}
+        self.pieces: list[list[Piece]] = []
+        self.free: list[int] = []
+        self.demands = np.zeros((POOL + 1, 2), dtype=np.int64)
+        self.counts = np.zeros(POOL + 1, dtype=np.int64)
         self.waiting = 0
-        self.held = 0
 
     def add(self, piece: Piece) -> None:
-        self.pool[len(piece), piece.loss].append(piece)
+        demand = len(piece), piece.loss
+        row = self.row_of.get(demand)
+        if row is None:
+            if self.free:
+                row = self.free.pop()
+            else:
+                row = len(self.pieces)
+                self.pieces.append([])
+            self.row_of[demand] = row
+            self.demands[row] = demand
+        self.pieces[row].append(piece)
+        self.counts[row] += 1
         self.waiting += 1
-        self.held += len(piece)
 
-    def _take(self, demand: tuple[int, int]) -> Piece:
-        pieces = self.pool[demand]
-        piece = pieces.pop()
-        if not pieces:
-            del self.pool[demand]
+    def _take(self, row: int) -> Piece:
+        piece = self.pieces[row].pop()
+        if not self.pieces[row]:
+            del self.row_of[len(piece), piece.loss]
+            self.free.append(row)
+        self.counts[row] -= 1
         self.waiting -= 1
-        self.held -= len(piece)
         return piece
 
     def sequence(self) -> list[Piece]:
         """The next sequence; empty when no piece waits."""
         limits, chosen = self.limits, []
-        demands = np.array(list(self.pool), dtype=np.int64).reshape(-1, 2)
-        waiting = np.array([len(p) for p in self.pool.values()])
+        counts = self.counts[: len(self.pieces)]
+        length, bears = self.demands[: len(self.pieces)].T
         tokens, loss = limits.tokens, limits.loss_tokens
-        while tokens and len(chosen) < limits.segments and waiting.any():
-            room = (waiting > 0) & (demands[:, 0] <= tokens) & (demands[:, 1] <= loss)
+        while tokens and len(chosen) < limits.segments and self.waiting:
+            room = (counts > 0) & (length <= tokens) & (bears <= loss)
             if room.any():
                 segments = (limits.segments - len(chosen)) / limits.segments**2
                 match = (
-                    demands[:, 0] * (tokens / limits.tokens**2)
-                    + demands[:, 1] * (loss / limits.loss_tokens**2)
+                    length * (tokens / limits.tokens**2)
+                    + bears * (loss / limits.loss_tokens**2)
                     + segments
                 )
-                best = int(np.where(room, match, -1.0).argmax())
-                piece = self._take(tuple(demands[best].tolist()))
+                piece = self._take(int(np.where(room, match, -1.0).argmax()))
             else:
                 # Nothing fits whole: fill up with the front of the piece that gives most.
-                front = np.minimum(tokens, demands[:, 0] - demands[:, 1] + loss)
-                best = int(np.where(waiting > 0, front, 0).argmax())
+                front = np.where(counts > 0, np.minimum(tokens, length - bears + loss), 0)
+                best = int(front.argmax())
                 if front[best] <= 0:
                     break
-                piece, rest = self._take(tuple(demands[best].tolist())).cut(int(front[best]))
+                piece, rest = self._take(best).cut(int(front[best]))
                 chosen.append(piece)
                 self.add(rest)
                 break
-            waiting[best] -= 1
             chosen.append(piece)
             tokens -= len(piece)
             loss -= piece.loss
