@@ -4,7 +4,8 @@ The split pattern of these tokenizers never joins a space to the character
 before it unless that is white space too. A text may therefore be cut before
 each space that follows a visible character, and the parts treated one by one.
 New parts are cut further where the pattern always cuts: between a letter and
-the punctuation or line break after it, and around a single line break. Words
+the punctuation or line break after it, and around a single line break. None of
+the punctuation cut at follows a letter inside an added token. Words
 repeat, so one result per word is kept; a full memo stops growing, and later
 new words are worked out anew each time, so memory stays bounded.
 """
@@ -14,18 +15,26 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 MEMO_WORDS = 400_000
-SPACE_SIGN = "Ġ"
 BYTE_BPE = "byte_bpe_50k.json"
 _CUT = re.compile(r"(?<=\S) ")
-_INNER_CUT = re.compile(r"(?<=[A-Za-zß-öø-ÿ])(?=[.,:;!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+_INNER_CUT = re.compile(
+    r"""(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,:;!?#*$%&()"-])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)"""
+)
+# Letters below this one (Latin, Greek, Cyrillic) are letters to every Unicode version in use.
+_LETTERS_END = "\u0530"
+# Byte-level vocabularies write a visible Latin-1 character for its byte, and for
+# the other bytes, in ascending order, the characters from U+0100 on.
+_UNSEEN = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = {byte: 256 + place for place, byte in enumerate(_UNSEEN)}
+SPACE_SIGN = chr(BYTE_SIGNS[ord(" ")])
 
 
 def tokenizer_path(path: str | None) -> str:
@@ -94,17 +103,20 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.rewrites = self.tokenizer.normalizer is not None
         self.memo = WordMemo(self._encode)
 
     def _encode(self, part: str) -> bytes:
         word = part.removeprefix(" ")
-        if word.isascii() and word.isalpha():
-            # One unit of the split pattern, ready for the model but for the space's sign.
-            unit = word if len(word) == len(part) else SPACE_SIGN + word
-            ids = [token.id for token in self.model.tokenize(unit)]
-        else:
+        if not word.isalpha() or self.rewrites or max(word) >= _LETTERS_END:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        else:
+            # One unit of the split pattern, ready for the model but for its signs for bytes.
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            unit = SPACE_SIGN + word if part[0] == " " else word
+            ids = [token.id for token in self.model.tokenize(unit)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> bytes:
         return b"".join(self.memo.parts(text)) if text else b""
