@@ -150,20 +150,28 @@ def deduplicate_enrollments(
 ) -> DataFrame:
     """Repoint enrollments to surviving students and courses, then merge.
 
-    Exact repeats count once. Rows with the same (student, course, semester)
-    after repointing are one enrollment: the lowest enrollment_id survives
-    with its own grade. The result keeps every input column.
+    Rows with the same (student, course, semester) after repointing are one
+    enrollment: the lowest enrollment_id survives with its own grade. Rows
+    sharing an enrollment_id are exact copies, so they merge by the same rule.
+    The result keeps every input column.
     """
     columns = enrollments.columns
-    # Rows sharing an enrollment_id are exact copies, so a plain distinct
-    # (hash aggregation on all columns) removes them.
-    distinct_rows = enrollments.distinct()
-    repointed = repoint(distinct_rows, "student_id", students_map, "student_id")
+    repointed = repoint(enrollments, "student_id", students_map, "student_id")
     repointed = repoint(repointed, "course_id", courses_map, "course_id")
     triple = ["student_id", "course_id", "semester"]
     rest = [c for c in columns if c not in triple]
-    first = repointed.groupBy(*triple).agg(F.min(F.struct(*rest)).alias("_first"))
-    return first.select(*triple, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*columns)
+    # One aggregate per column, so that unread columns are pruned.
+    first = repointed.groupBy(*triple).agg(*[F.min_by(c, "enrollment_id").alias(c) for c in rest])
+    return first.select(*columns)
+
+
+def deduplicate_memberships(memberships: DataFrame, students_map: DataFrame) -> DataFrame:
+    """One (student_id, club_id) row per membership of a surviving student.
+
+    Ids without an entry in the map, and clubs that don't exist, stay.
+    """
+    repointed = repoint(memberships, "student_id", students_map, "student_id")
+    return repointed.select("student_id", "club_id").distinct()
 
 
 # Reference SQL (DuckDB) for the credit rule, used to test harmonize_credits.

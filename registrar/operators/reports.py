@@ -273,6 +273,35 @@ def preview(df: DataFrame, key: str, n: int = 50, newest_first: bool = False) ->
     return df.orderBy(order).limit(n)
 
 
+def student_transcript(
+    students: DataFrame, enrollments: DataFrame, courses: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """Every enrollment of a known student, with the names of its course and department.
+
+    Repeated rows of one enrollment count once. Unknown courses and
+    departments leave their names NULL.
+    """
+    named_courses = courses.join(
+        departments.select("department_id", F.col("name").alias("department_name")), "department_id", "left"
+    ).select("course_id", "course_name", "department_name")
+    return (
+        enrollments.select("enrollment_id", "student_id", "course_id", "semester", "grade")
+        .distinct()
+        .join(students.select("student_id", F.col("name").alias("student_name")), "student_id")
+        .join(named_courses, "course_id", "left")
+        .select(
+            "student_id",
+            "student_name",
+            "enrollment_id",
+            "semester",
+            "course_id",
+            "course_name",
+            "department_name",
+            "grade",
+        )
+    )
+
+
 def high_grades(enrollments: DataFrame, above: float = 80) -> DataFrame:
     """Enrollment rows graded strictly above ``above``; NULL grades drop out."""
     return enrollments.where(F.col("grade") > F.lit(above).cast("decimal(5,2)"))
@@ -307,4 +336,14 @@ PREVIEW_STUDENTS_SQL = "SELECT * FROM students ORDER BY student_id LIMIT 50"
 PREVIEW_PROFESSORS_SQL = "SELECT * FROM professors ORDER BY professor_id LIMIT 50"
 PREVIEW_DEPARTMENTS_SQL = "SELECT * FROM departments ORDER BY department_id LIMIT 50"
 PREVIEW_COURSES_SQL = "SELECT * FROM courses ORDER BY course_id LIMIT 50"
+PREVIEW_CLUBS_SQL = "SELECT * FROM clubs ORDER BY club_id LIMIT 50"
 PREVIEW_LATEST_ENROLLMENTS_SQL = "SELECT * FROM enrollments ORDER BY enrollment_id DESC LIMIT 50"
+
+STUDENT_TRANSCRIPT_SQL = """
+SELECT DISTINCT s.student_id, s.name AS student_name, e.enrollment_id, e.semester, e.course_id,
+       c.course_name, d.name AS department_name, e.grade
+FROM students s
+JOIN enrollments e ON e.student_id = s.student_id
+LEFT JOIN courses c ON c.course_id = e.course_id
+LEFT JOIN departments d ON d.department_id = c.department_id
+"""

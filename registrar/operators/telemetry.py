@@ -53,6 +53,28 @@ def index_usage_fleet_report(usage: DataFrame, catalog: DataFrame, db_names: Dat
     )
 
 
+def unused_indexes(usage: DataFrame, catalog: DataFrame, db_names: DataFrame) -> DataFrame:
+    """Indexes of all databases that were never read, most updated first.
+
+    Index ids 0 and 1 are the tables themselves and don't count. An index
+    without a usage row was neither read nor updated.
+    """
+    return (
+        catalog.where("index_id >= 2")
+        .join(usage, _INDEX_KEY, "left")
+        .where(F.coalesce(_reads(), F.lit(0)) == 0)
+        .join(db_names.select("database_id", "db_name"), "database_id", "left")
+        .select(
+            *_INDEX_KEY,
+            "db_name",
+            "table_name",
+            "index_name",
+            F.coalesce("user_updates", F.lit(0)).cast("long").alias("user_updates"),
+        )
+        .orderBy(F.desc("user_updates"))
+    )
+
+
 def active_requests_report(
     requests: DataFrame,
     sql_texts: DataFrame,
@@ -146,3 +168,17 @@ WHERE lower(substr(wait_type, 1, 5)) <> 'sleep'
 ORDER BY wait_time_ms DESC, wait_type
 LIMIT 20
 """
+
+UNUSED_INDEXES_SQL = """
+SELECT c.database_id, c.object_id, c.index_id, n.db_name, c.table_name, c.index_name,
+       COALESCE((SELECT MAX(u.user_updates) FROM index_usage u
+                 WHERE u.database_id = c.database_id AND u.object_id = c.object_id
+                   AND u.index_id = c.index_id), 0) AS user_updates
+FROM index_catalog c
+LEFT JOIN db_names n ON n.database_id = c.database_id
+WHERE c.index_id > 1
+  AND NOT EXISTS (SELECT 1 FROM index_usage u
+                  WHERE u.database_id = c.database_id AND u.object_id = c.object_id
+                    AND u.index_id = c.index_id
+                    AND (u.user_seeks > 0 OR u.user_scans > 0 OR u.user_lookups > 0))
+"""

@@ -199,6 +199,11 @@ def deduplicate_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("enrollment_id", "student_id", "course_id", "semester", "grade")
 
 
+def deduplicate_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("students", "student_clubs"))
+    return cleaning.deduplicate_memberships(t["student_clubs"], cleaning.student_survivors(t["students"]))
+
+
 def validate_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.validate_integrity(_raw(spark, data_dir))
 

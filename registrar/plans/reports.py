@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.operators import reports
+from registrar.operators.latency import request_latency
 from registrar.sources.tables import read_table, read_tables
 
 _RECORDS = ("departments", "professors", "students", "courses", "enrollments")
@@ -71,5 +73,21 @@ def preview_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview(read_table(spark, data_dir, "courses"), "course_id")
 
 
+def preview_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.preview(read_table(spark, data_dir, "clubs"), "club_id")
+
+
+def student_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("students", "enrollments", "courses", "departments"))
+    return reports.student_transcript(
+        t["students"], t["enrollments"], t["courses"], t["departments"]
+    ).orderBy("student_id", F.desc("semester"))
+
+
+def enrollment_request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("enrollment_requests", "request_receipts"))
+    return request_latency(t["enrollment_requests"], t["request_receipts"]).orderBy("arrival_hour")
+
+
 def preview_latest_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview(read_table(spark, data_dir, "enrollments"), "enrollment_id", newest_first=True)

@@ -18,6 +18,11 @@ def index_usage_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.index_usage_fleet_report(t["index_usage"], t["index_catalog"], t["db_names"])
 
 
+def unused_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("index_usage", "index_catalog", "db_names"))
+    return telemetry.unused_indexes(t["index_usage"], t["index_catalog"], t["db_names"])
+
+
 def active_requests_report(
     spark: SparkSession, data_dir: str, database_id: int = 5, own_session: int = 51
 ) -> DataFrame:

@@ -89,6 +89,13 @@ ENROLLMENT_REQUESTS = _schema(
     ("grade", GRADE),
 )
 
+# When the gateway received each sending of a request.
+REQUEST_RECEIPTS = _schema(
+    ("receipt_id", LongType()),
+    ("request_id", LongType()),
+    ("received_at", TimestampNTZType()),
+)
+
 # Enrollment state without the export stamp: what request processing keeps.
 ENROLLMENT_STATE = _schema(
     ("enrollment_id", LongType()),
@@ -172,6 +179,7 @@ TABLES: dict[str, StructType] = {
     "clubs": CLUBS,
     "student_clubs": STUDENT_CLUBS,
     "enrollment_requests": ENROLLMENT_REQUESTS,
+    "request_receipts": REQUEST_RECEIPTS,
     "db_names": DB_NAMES,
     "index_catalog": INDEX_CATALOG,
     "index_usage": INDEX_USAGE,
