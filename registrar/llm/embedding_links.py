@@ -1,9 +1,10 @@
 """Linking near-equal embeddings with a forest of random-projection trees.
 
-Each tree splits the vectors again and again along random directions, at the
-median of a sample. Vectors near a border go to both sides, so near neighbours
-rarely part. Within a leaf all vectors of one label are compared by exact
-cosine. Several trees together miss next to nothing.
+Each tree splits the vectors again and again along random directions. Vectors
+near a border go to both sides, and what counts as near depends on the cosine
+asked for, not on how close a node's vectors lie. So near neighbours rarely
+part, also in large groups of near copies. Within a leaf all vectors of one
+label are compared by exact cosine. Several trees together miss next to nothing.
 
 Two vectors often meet in several leaves. Only the first leaf they share, in a
 fixed order of leaves, counts their link. So each vector's links can be summed
@@ -26,52 +27,99 @@ from registrar.llm.inputs import draw, read, save
 TREES = 6
 LEAF = 512
 SAMPLE = 20_000
-SPILL = 0.12
+OVERLAP = 1.6
+WORTH = 0.85
+DIRECTIONS = 32
+SPLIT_SAMPLE = 2000
+FEW = 32
 ROWS = 512
 PART = 2048
 
 
 @dataclass(frozen=True)
-class TreeForest:
-    """Directions (tree, dimension, depth) and per tree and inner node the borders of both sides."""
+class Tree:
+    """Directions as columns, and per node its direction, the borders of both sides and its first child.
+
+    The second child follows the first. Leaves have 0 for their first child.
+    """
 
     directions: np.ndarray
+    axes: np.ndarray
     borders: np.ndarray
+    children: np.ndarray
 
-    def leaves(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and leaves of unit vectors in a tree; a row may have several leaves."""
-        along = units @ self.directions[tree]
-        rows, nodes = np.arange(len(units)), np.ones(len(units), dtype=np.int64)
-        for depth in range(along.shape[1]):
-            value, (left, right) = along[rows, depth], self.borders[tree, nodes].T
+    def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and leaves of unit vectors; a row may have several leaves."""
+        along = units @ self.directions
+        rows, nodes = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
+        ended = []
+        while len(rows):
+            first = self.children[nodes]
+            ended.append((rows[first == 0], nodes[first == 0]))
+            rows, nodes, first = rows[first > 0], nodes[first > 0], first[first > 0]
+            value, (left, right) = along[rows, self.axes[nodes]], self.borders[nodes].T
             down, up = value < right, value >= left
             rows = np.concatenate([rows[down], rows[up]])
-            nodes = np.concatenate([2 * nodes[down], 2 * nodes[up] + 1])
-        return rows, nodes
+            nodes = np.concatenate([first[down], first[up] + 1])
+        rows, nodes = zip(*ended)
+        return np.concatenate(rows), np.concatenate(nodes)
+
+
+def best_split(along: np.ndarray, overlap: float) -> tuple[float, int, float]:
+    """Where two sides that share ``overlap`` leave the fewest pairs to compare.
+
+    Returns the share of pairs left, the column of ``along`` and the middle.
+    """
+    middles = np.quantile(along, np.linspace(0.1, 0.9, 9), axis=0)
+    down = (along < middles[:, None] + overlap / 2).mean(axis=1)
+    up = (along >= middles[:, None] - overlap / 2).mean(axis=1)
+    pairs = down**2 + up**2
+    place, axis = np.unravel_index(pairs.argmin(), pairs.shape)
+    return float(pairs[place, axis]), int(axis), float(middles[place, axis])
 
 
-def grow(sample: np.ndarray, depth: int, trees: int = TREES, spill: float = SPILL) -> TreeForest:
-    """Trees of ``depth`` levels, their borders placed by a sample of unit vectors.
+def grow(sample: np.ndarray, labels: np.ndarray, rows: int, least: float, seed: int) -> Tree:
+    """A tree for ``rows`` vectors, fitted on a sample of them as unit vectors with numbered labels.
 
-    Between a node's two borders lies the share ``spill`` of its sample on
-    either side of the median. A node that few of the sample reach is split
-    where its parent's sample would be.
+    Both sides of a split share a strip OVERLAP times as wide as two vectors
+    at cosine ``least`` typically lie apart along a direction. So near copies
+    stay together however many they are: a node that such a strip would mostly
+    fill is not split further. Others are split until no label has more than
+    about LEAF vectors in them.
     """
-    random = np.random.default_rng(0)
-    directions = random.standard_normal((trees, sample.shape[1], depth))
-    borders = np.zeros((trees, 1 << depth, 2))
-    for tree in range(trees):
-        along = sample @ directions[tree]
-        reached = {1: np.arange(len(sample))}
-        for node in range(1, 1 << depth):
-            level, own = node.bit_length() - 1, reached.pop(node)
-            values = along[own, level]
-            borders[tree, node] = np.quantile(values, [0.5 - spill, 0.5 + spill])
-            if level + 1 < depth:
-                middle = np.median(values)
-                for child, side in ((2 * node, values < middle), (2 * node + 1, values >= middle)):
-                    reached[child] = own[side] if side.sum() >= 32 else own
-    return TreeForest(directions, borders)
+    directions = np.random.default_rng(seed).standard_normal((sample.shape[1], DIRECTIONS))
+    directions *= np.sqrt(len(directions)) / np.linalg.norm(directions, axis=0)
+    overlap = OVERLAP * np.sqrt(max(0.0, 2 - 2 * least))
+    along = sample @ directions
+    axes, borders, children = [0], [(0.0, 0.0)], [0]
+    # Per node: its sample, how many vectors each of the sample stands for, and unused directions.
+    waiting = [(0, np.arange(len(sample)), rows / max(1, len(sample)), np.arange(DIRECTIONS))]
+    while waiting:
+        node, own, weight, unused = waiting.pop()
+        if not len(unused) or not len(own) or np.bincount(labels[own]).max() * weight <= LEAF:
+            continue
+        some = own[:: -(-len(own) // SPLIT_SAMPLE)]
+        pairs, place, middle = best_split(along[np.ix_(some, unused)], overlap)
+        if pairs > WORTH:
+            continue
+        axes[node], children[node] = unused[place], len(children)
+        borders[node] = left, right = middle - overlap / 2, middle + overlap / 2
+        values = along[own, axes[node]]
+        for side in (values < right, values >= left):
+            # Where few of the sample arrive, the node's own sample shows better how to go on.
+            few = side.sum() < FEW
+            waiting.append(
+                (
+                    len(children),
+                    own if few else own[side],
+                    weight * side.mean() if few else weight,
+                    np.delete(unused, place),
+                )
+            )
+            axes.append(0)
+            borders.append((0.0, 0.0))
+            children.append(0)
+    return Tree(directions, np.array(axes), np.array(borders), np.array(children))
 
 
 def to_units(vectors: pa.Array) -> np.ndarray:
@@ -83,7 +131,7 @@ def to_units(vectors: pa.Array) -> np.ndarray:
 
 
 def compare(
-    units: np.ndarray, forest: TreeForest, tree: int, leaf: int, least: float, halves: np.ndarray | None
+    units: np.ndarray, forest: list[Tree], tree: int, leaf: int, least: float, halves: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per vector of a leaf the links that count here, and the first vector of its group.
 
@@ -91,7 +139,7 @@ def compare(
     """
     earlier = []
     for other in range(tree + 1):
-        rows, leaves = forest.leaves(units, other)
+        rows, leaves = forest[other].leaves(units)
         order = np.argsort(leaves, kind="stable")
         cuts = np.flatnonzero(np.diff(leaves[order])) + 1
         for members in np.split(order, cuts):
@@ -151,16 +199,19 @@ def link_vectors(
     distinct = rows.where((F.size("embedding") == found["size"]) & F.col("node").isNotNull())
     distinct = distinct.select("node", "label", "embedding").dropDuplicates(["node"])
 
-    drawn = draw(distinct, "node", sample, rows.count()).select("embedding").toArrow()["embedding"]
-    depth = max(0, int(np.ceil(np.log2(max(1, found["count"]) / LEAF))))
-    forest = grow(to_units(drawn.combine_chunks()), depth, trees)
+    total = distinct.select("node").count()
+    drawn = draw(distinct, "node", sample, total)
+    drawn = drawn.select(F.xxhash64("label").alias("label"), "embedding").toArrow()
+    labels = np.unique(drawn["label"].to_numpy(), return_inverse=True)[1]
+    units = to_units(drawn["embedding"].combine_chunks())
+    forest = [grow(units, labels, total, least, tree) for tree in range(trees)]
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     @F.arrow_udf("array<struct<tree: int, leaf: long>>")
     def leaves(embeddings: pa.Array) -> pa.Array:
         units, places = to_units(embeddings), [[] for _ in range(len(embeddings))]
         for tree in range(trees):
-            for row, leaf in zip(*(a.tolist() for a in shared.value.leaves(units, tree))):
+            for row, leaf in zip(*(a.tolist() for a in shared.value[tree].leaves(units))):
                 places[row].append({"tree": tree, "leaf": leaf})
         return pa.array(places, pa.list_(pa.struct([("tree", pa.int32()), ("leaf", pa.int64())])))
 

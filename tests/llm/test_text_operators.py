@@ -222,6 +222,20 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, *_ in bad)
 
 
+def test_large_groups_of_near_copies_stay_linked(spark, monkeypatch):
+    """A third of the made-up vectors are noisy copies of one, and the others need many splits."""
+    monkeypatch.setattr(embedding_links, "LEAF", 8)
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((2400, 64))
+    vectors[:800] = vectors[0] + 0.2 * rng.standard_normal((800, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in embedding_links.link_vectors(table).collect()}
+    true = (units @ units.T >= 0.93).sum(axis=1) - 1
+    counts = np.array([found[i] for i in range(2400)])
+    assert (counts <= true).all() and counts.sum() >= 0.999 * true.sum() > 0
+
+
 def test_mix_meets_targets(spark, docs):
     found = mixing.mix(docs).select("doc.*", F.struct("size", "source_size", "target", "taken").alias("mix")).collect()
     assert len(found) == len(odd_rows())
