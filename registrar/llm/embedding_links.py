@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,11 @@ class Tree:
         return np.concatenate(rows), np.concatenate(nodes)
 
 
+def single_leaf(size: int) -> Tree:
+    """A tree without splits for vectors of ``size`` components."""
+    return Tree(np.zeros((size, 1)), np.zeros(1, int), np.zeros((1, 2)), np.zeros(1, int))
+
+
 def best_split(along: np.ndarray, overlap: float) -> tuple[float, int, float]:
     """Where two sides that share ``overlap`` leave the fewest pairs to compare.
 
@@ -169,12 +175,12 @@ def link_vectors(
     """Every vector with its number of links and the smallest id that links lead to.
 
     Uses ``vec_id``, ``embedding`` and ``label``. Vectors are linked when their
-    labels are equal and their cosine is at least ``least``. Vectors link with
-    nothing if they or their label are null, if they are zero, hold null or
-    non-finite components, or have another length than most. Repeated rows
-    count as one vector, and each returns that vector's result; rows that only
-    share an id are vectors of their own. The trees are fitted on at most
-    twice ``sample`` vectors; all vectors are compared.
+    labels and lengths are equal and their cosine is at least ``least``. Vectors
+    link with nothing if they or their label are null, if they are zero, or
+    hold null or non-finite components. Repeated rows count as one vector, and
+    each returns that vector's result; rows that only share an id are vectors
+    of their own. Each length has trees of its own, fitted on at most twice
+    ``sample`` vectors; all vectors are compared.
     """
     own = F.col("embedding")
     usable = (
@@ -190,29 +196,35 @@ def link_vectors(
         ),
         "vectors",
     )
-    sizes = rows.where("node IS NOT NULL").groupBy(F.size("embedding").alias("size"), "label").count()
-    found = sizes.orderBy(F.desc("count"), "size", "label").first()
-    if found is None:
+    distinct = rows.where("node IS NOT NULL").withColumn("size", F.size("embedding"))
+    if distinct.isEmpty():
         return rows.select(
             "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
         )
-    distinct = rows.where((F.size("embedding") == found["size"]) & F.col("node").isNotNull())
-    distinct = distinct.select("node", "label", "embedding").dropDuplicates(["node"])
-
-    total = distinct.select("node").count()
-    drawn = draw(distinct, "node", sample, total)
-    drawn = drawn.select(F.xxhash64("label").alias("label"), "embedding").toArrow()
-    labels = np.unique(drawn["label"].to_numpy(), return_inverse=True)[1]
-    units = to_units(drawn["embedding"].combine_chunks())
-    forest = [grow(units, labels, total, least, tree) for tree in range(trees)]
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+    distinct = distinct.select("node", "size", "label", "embedding").dropDuplicates(["node"])
+    sizes = distinct.groupBy("size", "label").count().groupBy("size")
+    sizes = sizes.agg(F.sum("count").alias("total"), F.max("count").alias("largest"))
+
+    forests = {}
+    for size, total, _ in sizes.where(F.col("largest") > LEAF).collect():
+        drawn = draw(distinct.where(F.col("size") == size), "node", sample, total)
+        drawn = drawn.select(F.xxhash64("label").alias("label"), "embedding").toArrow()
+        labels = np.unique(drawn["label"].to_numpy(), return_inverse=True)[1]
+        units = to_units(drawn["embedding"].combine_chunks())
+        forests[size] = [grow(units, labels, total, least, tree) for tree in range(trees)]
+    shared = vectors.sparkSession.sparkContext.broadcast(forests)
 
     @F.arrow_udf("array<struct<tree: int, leaf: long>>")
     def leaves(embeddings: pa.Array) -> pa.Array:
-        units, places = to_units(embeddings), [[] for _ in range(len(embeddings))]
-        for tree in range(trees):
-            for row, leaf in zip(*(a.tolist() for a in shared.value[tree].leaves(units))):
-                places[row].append({"tree": tree, "leaf": leaf})
+        places = [[] for _ in range(len(embeddings))]
+        sizes = pc.list_value_length(embeddings).to_numpy()
+        for size in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == size)
+            units = to_units(embeddings.take(pa.array(own)))
+            for number, tree in enumerate(shared.value.get(size) or [single_leaf(size)]):
+                rows, found = tree.leaves(units)
+                for row, leaf in zip(own[rows].tolist(), found.tolist()):
+                    places[row].append({"tree": number, "leaf": leaf})
         return pa.array(places, pa.list_(pa.struct([("tree", pa.int32()), ("leaf", pa.int64())])))
 
     placed = save(distinct.select("*", F.explode(leaves("embedding")).alias("at")).select("*", "at.*").drop("at"), "leaves")
@@ -228,7 +240,7 @@ def link_vectors(
 
 def compare_leaves(placed: DataFrame, shared, least: float) -> DataFrame:
     """Links per vector and leaf. Leaves above PART vectors are compared part by part."""
-    key = ["tree", "label", "leaf"]
+    key = ["size", "tree", "label", "leaf"]
     large = save(
         placed.groupBy(*(F.col(name).alias(f"of_{name}") for name in key))
         .agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
@@ -254,7 +266,8 @@ def compare_leaves(placed: DataFrame, shared, least: float) -> DataFrame:
         if table["one"][0] != table["two"][0]:
             halves = table["part"].to_numpy()
         units = to_units(table["embedding"].combine_chunks())
-        counts, groups = compare(units, shared.value, tree, leaf, least, halves)
+        forest = shared.value.get(units.shape[1]) or [single_leaf(units.shape[1])]
+        counts, groups = compare(units, forest, tree, leaf, least, halves)
         nodes = table["node"].to_numpy()
         return pa.table({"node": nodes, "n_links": counts, "root": nodes[groups]})
 

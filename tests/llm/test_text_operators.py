@@ -236,6 +236,20 @@ def test_large_groups_of_near_copies_stay_linked(spark, monkeypatch):
     assert (counts <= true).all() and counts.sum() >= 0.999 * true.sum() > 0
 
 
+def test_vectors_of_every_length_are_linked(spark, monkeypatch):
+    """Made-up vectors in pairs; the shorter ones and their label are fewer."""
+    monkeypatch.setattr(embedding_links, "LEAF", 16)
+    rng = np.random.default_rng(7)
+    rows = []
+    for size, label, pairs in ((24, 1, 60), (12, 2, 30), (12, 1, 20), (3, 3, 1)):
+        for vector in rng.standard_normal((pairs, size)):
+            rows += [(len(rows) + i, (vector * (1 + i)).tolist(), label) for i in range(2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_links.link_vectors(table).collect()
+    assert len(found) == len(rows)
+    assert all(r.n_links >= 1 and r.component_id <= r.vec_id - r.vec_id % 2 for r in found)
+
+
 def test_mix_meets_targets(spark, docs):
     found = mixing.mix(docs).select("doc.*", F.struct("size", "source_size", "target", "taken").alias("mix")).collect()
     assert len(found) == len(odd_rows())
