@@ -12,20 +12,21 @@ from __future__ import annotations
 import functools
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from registrar.llm.inputs import id_remainder, read, to_batches
+from registrar.llm.inputs import id_remainder, read, save, to_batches
 
 LONGEST = 4
 UNKNOWN = "und"
 WORD = "="
 MEMO_TOKENS = 300_000
+MEMO_SCORES = 8_000_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -37,18 +38,40 @@ def ngrams(word: str, length: int) -> list[str]:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Log frequencies per language of words and of n-grams."""
+    """Log frequencies per language of words (after the mark WORD) and of n-grams.
+
+    ``rest`` has, per length of n-gram and at 0 for words, what a term counts in
+    languages that lack it. From ``starts`` of a term's row on, ``places`` are
+    the languages that have it and ``gains`` what it counts more in them.
+    ``built`` keeps scores that were asked for, since n-grams come up again.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    terms: dict[str, int]
+    starts: np.ndarray
+    places: np.ndarray
+    gains: np.ndarray
+    rest: np.ndarray
+    built: dict[str, np.ndarray] = field(default_factory=dict)
+
+    def term_scores(self, term: str, length: int) -> np.ndarray | None:
+        """A term's log frequency in each language; None if it is unknown."""
+        if (scores := self.built.get(term)) is not None:
+            return scores
+        if (row := self.terms.get(term)) is None:
+            return None
+        scores, own = self.rest[length].copy(), slice(self.starts[row], self.starts[row + 1])
+        scores[self.places[own]] += self.gains[own]
+        if len(self.built) * len(scores) < MEMO_SCORES:
+            self.built[term] = scores
+        return scores
 
     def word_scores(self, word: str) -> np.ndarray:
         """What one word adds to the score of each language."""
-        if (known := self.words.get(word)) is not None:
+        if (known := self.term_scores(WORD + word, 0)) is not None:
             return known
         for length in range(LONGEST, 0, -1):
-            found = [s for g in ngrams(word, length) if (s := self.grams.get(g)) is not None]
+            found = [s for g in ngrams(word, length) if (s := self.term_scores(g, length)) is not None]
             if found:
                 return sum(found) / len(found)
         return np.zeros(len(self.languages))
@@ -78,7 +101,7 @@ class Identifier:
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood."""
-        if len(self.rows) > MEMO_TOKENS:
+        if len(self.rows) > min(MEMO_TOKENS, MEMO_SCORES // self.scores.shape[1]):
             self.forget()
         tokens = text.split() if text else []
         rows = np.fromiter(map(self.rows.__getitem__, tokens), np.int64, len(tokens))
@@ -130,37 +153,54 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def train(
-    docs: DataFrame, per_language: int = 1500, languages: int = 200, terms: int = 150_000
+    docs: DataFrame, per_language: int = 1500, own_terms: int = 2000, terms: int = 150_000
 ) -> LanguageModel:
-    """Learn the ``languages`` most frequent languages from about ``per_language`` texts each.
+    """Learn every language from about ``per_language`` of its texts.
 
     Uses ``text`` and ``lang`` of rows whose language is known; ``doc_id`` only
-    picks the sample. The ``terms`` most frequent words and n-grams are kept.
-    These bounds also limit what reaches the driver and the executors.
+    picks the sample. Each language keeps at least its ``own_terms`` most
+    frequent words and n-grams, however rare the language is. The ``terms``
+    most frequent of all others are kept too.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    sizes = sizes.orderBy(F.desc("rows"), "lang").limit(languages)
     share = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang")
-    counts = term_counts(sample.where(share * F.col("rows") < per_language))
-    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
-    rows = (
-        counts.groupBy("term")
-        .agg(by_lang.alias("n"), F.sum("n").alias("all"))
-        .orderBy(F.desc("all"), "term")
-        .limit(terms)
-        .collect()
+    counts = save(term_counts(sample.where(share * F.col("rows") < per_language)), "language-terms")
+
+    # Terms as frequent as a language's last own one are its own as well.
+    more = Window.partitionBy("lang").orderBy(F.desc("n"))
+    alike = counts.groupBy("lang", "n").agg(F.count("*").alias("alike"))
+    before = alike.withColumn("before", F.sum("alike").over(more) - F.col("alike"))
+    least = before.where(F.col("before") < own_terms).groupBy("lang").agg(F.min("n").alias("least"))
+    grouped = (
+        counts.join(F.broadcast(least), "lang")
+        .groupBy("term")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"),
+            F.sum("n").alias("all"),
+            F.max(F.col("n") >= F.col("least")).alias("own"),
+        )
     )
-    known = sorted({lang for row in rows for lang in row["n"]})
-    tables: dict[int, dict[str, np.ndarray]] = {}
-    for length in range(LONGEST + 1):  # 0 stands for whole words
-        own = [r for r in rows if length == (0 if r["term"][0] == WORD else len(r["term"]))]
-        seen = np.array([[r["n"].get(lang, 0) for lang in known] for r in own]) + 0.5
-        names = [r["term"].removeprefix(WORD) for r in own]
-        tables[length] = dict(zip(names, np.log(seen / seen.sum(axis=0)))) if own else {}
-    words = tables.pop(0)
-    return LanguageModel(known, words, {g: s for own in tables.values() for g, s in own.items()})
+    others = grouped.where("NOT own").orderBy(F.desc("all"), "term").limit(terms)
+    return to_model({r["term"]: r["n"] for r in grouped.where("own").union(others).toLocalIterator()})
+
+
+def to_model(counts: dict[str, dict[str, int]]) -> LanguageModel:
+    """The model of terms that occur so many times in each language."""
+    languages = sorted({lang for own in counts.values() for lang in own})
+    place = {lang: i for i, lang in enumerate(languages)}
+    lengths = np.array([0 if t[0] == WORD else len(t) for t in counts], dtype=np.int64)
+    sizes = np.array([len(own) for own in counts.values()], dtype=np.int64)
+    places = np.array([place[lang] for own in counts.values() for lang in own], dtype=np.int64)
+    seen = np.array([n for own in counts.values() for n in own.values()], dtype=np.float64)
+    # Half an occurrence is added everywhere, so that no frequency is zero.
+    totals = np.full((LONGEST + 1, len(languages)), 0.5)
+    totals += 0.5 * np.bincount(lengths, minlength=LONGEST + 1)[:, None]
+    np.add.at(totals, (np.repeat(lengths, sizes), places), seen)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    rows = {term: row for row, term in enumerate(counts)}
+    return LanguageModel(languages, rows, starts, places, np.log(2 * seen + 1), np.log(0.5 / totals))
 
 
 @functools.lru_cache(maxsize=1)

@@ -285,6 +285,19 @@ def test_languages_on_held_out_texts(spark):
     assert all(r.p["lang"] == (r.lang or "und") and 0 <= r.p["score"] <= 1 for r in found)
 
 
+def test_rare_languages_are_learned(spark):
+    """250 made-up languages with words of their own, and one with far more text than all others."""
+    rng = random.Random(4)
+    words = {f"l{i:03}": [chr(0x4E00 + 20 * i + j) * 2 for j in range(20)] for i in range(250)}
+    rows = [(i, " ".join(rng.choices(own, k=12)), lang) for i, (lang, own) in enumerate(words.items())]
+    rows += [(1000 + i, " ".join(prose(rng, 200)), "xx") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(table, terms=500)
+    identify = language_id.Identifier(model)
+    assert len(model.languages) == 251
+    assert all(identify(text)[0] == lang for _, text, lang in rows)
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(2)
     texts = [prose(rng, 60) for _ in range(120)]
