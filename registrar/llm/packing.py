@@ -174,12 +174,14 @@ def pack_documents(
     limits: Limits = Limits(),
     separator: int = 0,
     tokenizer: str | None = None,
+    loss_tokens: str | None = None,
 ) -> DataFrame:
     """Training sequences over whole texts, one row per piece with its place and ids.
 
     Takes ``doc_id`` and ``text`` and ignores other columns. Each text's ids
     are followed by ``separator``; a null or empty text is the separator alone.
-    All ids bear loss. Rows that repeat an id, or have none, are packed as
+    The column ``loss_tokens`` tells how many ids at a document's end bear loss,
+    its separator among them; all do where it is null or not given. Rows that repeat an id, or have none, are packed as
     documents of their own. ``start`` counts the ids before the piece in its
     document, ``offset`` those before it in its sequence, and ``doc_tokens``
     all ids of the document. ``sequence_id`` is unique in the result. ``ids``
@@ -191,10 +193,11 @@ def pack_documents(
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encode = text_encoder(definition.value)
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
+            for doc_id, text, bearing in zip(*batch.columns):
                 ids = encode(text.as_py()) + end
                 n = len(ids) // ID_BYTES
-                yield Piece((doc_id.as_py(), n), 0, ids, n)
+                loss = n if (given := bearing.as_py()) is None else min(max(given, 0), n)
+                yield Piece((doc_id.as_py(), n), 0, ids, loss)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         first = TaskContext.get().partitionId() << 40
@@ -208,7 +211,9 @@ def pack_documents(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return to_batches(rows(batches), PIECES)
 
-    return docs.select("doc_id", "text").mapInArrow(run, from_arrow_schema(PIECES))
+    bearing = F.lit(None) if loss_tokens is None else F.col(loss_tokens)
+    examples_of = docs.select("doc_id", "text", bearing.cast("long").alias("loss_tokens"))
+    return examples_of.mapInArrow(run, from_arrow_schema(PIECES))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

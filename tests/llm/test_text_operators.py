@@ -90,6 +90,20 @@ def test_packing_places_every_id_once(docs, definition):
     assert np.frombuffer(whole, "<u4").tolist() == [*ids_of(definition, odd_rows()[12][1]), 0]
 
 
+def test_prompts_do_not_use_up_the_loss_limit(spark):
+    """Made-up examples of a long prompt and a short answer; only the answer bears loss."""
+    rows = [(i, "prompt " * 20, 4) for i in range(40)] + [(100, "all of it", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, answer int").coalesce(1)
+    limits = packing.Limits(tokens=1000, segments=50, loss_tokens=20)
+    answers, found = {i: n for i, _, n in rows}, defaultdict(list)
+    for r in packing.pack_documents(table, limits, loss_tokens="answer").collect():
+        unborne = r.doc_tokens - (answers[r.doc_id] or r.doc_tokens)
+        found[r.sequence_id].append((r.length, max(0, r.start + r.length - max(r.start, unborne))))
+    held = [tuple(map(sum, zip(*pieces))) for pieces in found.values()]
+    assert all(length <= 1000 and loss <= 20 for length, loss in held)
+    assert max(length for length, _ in held) > 20 and sum(loss for _, loss in held) >= 160
+
+
 @pytest.mark.parametrize("planes", [token_files.BYTE_PLANES, token_files.BIT_PLANES])
 def test_token_file_round_trip(planes):
     rng = np.random.default_rng(0)
