@@ -30,6 +30,8 @@ from registrar.functions.text import (
 
 STUDENT_DOMAIN = "uni.example"
 PROFESSOR_DOMAIN = "staff.uni.example"
+# A slug, and an id after an underscore that may be repeated.
+_SUFFIXED = r"^([a-z0-9.]+)(?:_(-?[0-9]+)(?:_\2)*)?$"
 
 
 def normalize_names(df: DataFrame, col: str = "name") -> DataFrame:
@@ -51,31 +53,48 @@ def regenerate_emails(
 ) -> DataFrame:
     """Give every row without an address one built from its (normalized) name.
 
-    The local part is the name's slug, or ``user<id>`` when the slug is empty.
-    Rows sharing an address are ranked: a kept address before a built one,
-    then the lowest id. The first keeps the address; each other row gets
-    ``_<id>`` inserted before the ``@``.
+    Addresses that are there already never change. The local part of a built
+    one is the name's slug, or ``user<id>`` when the slug is empty. If another
+    row keeps that address, or a lower id is built to it, ``_<id>`` goes before
+    the ``@``, as often as it takes to find an address that no row keeps.
     """
-    slug = F.coalesce(email_slug(F.col(name_col)), F.concat(F.lit("user"), F.col(id_col).cast("string")))
-    built = F.concat(slug, F.lit("@"), F.lit(domain))
-    candidates = df.withColumn("_address", F.coalesce(F.col(email_col), built)).withColumn(
-        "_built", F.col(email_col).isNull()
+    row_id = F.col(id_col).cast("string")
+    local, at_domain = F.substring_index(F.col(email_col), "@", 1), F.lit(f"@{domain}")
+    # A slug holds no underscore, so a kept address can only be in the way if it
+    # is a slug followed by one id, repeated.
+    kept = (
+        df.where(F.col(email_col).isNotNull() & (F.concat(local, at_domain) == F.col(email_col)))
+        .where(local.rlike(_SUFFIXED))
+        .select(
+            F.regexp_extract(local, _SUFFIXED, 1).alias("_slug"),
+            F.regexp_extract(local, _SUFFIXED, 2).alias("_suffix"),
+            F.length(local).alias("_length"),
+        )
+        .withColumn(
+            "_times",
+            F.when(F.col("_suffix") == "", 0).otherwise(
+                ((F.col("_length") - F.length("_slug")) / (F.length("_suffix") + 1)).cast("int")
+            ),
+        )
     )
-    winners = candidates.groupBy("_address").agg(
-        F.min(F.struct(F.col("_built"), F.col(id_col))).getField(id_col).alias("_winner")
-    )
-    address = F.col("_address")
-    suffixed = F.concat(
-        F.substring_index(address, "@", 1),
-        F.lit("_"),
-        F.col(id_col).cast("string"),
-        F.lit("@"),
-        F.substring_index(address, "@", -1),
+    slug = F.coalesce(email_slug(F.col(name_col)), F.concat(F.lit("user"), row_id))
+    rows = df.withColumn("_slug", F.when(F.col(email_col).isNull(), slug)).withColumn("_suffix", row_id)
+    first = (
+        rows.where(F.col("_slug").isNotNull())
+        .select("_slug", F.col(id_col).alias("_id"), F.lit(False).alias("_kept"))
+        .unionByName(kept.where("_times = 0").select("_slug", F.lit(None).alias("_id"), F.lit(True).alias("_kept")))
+        .groupBy("_slug")
+        .agg(F.when(~F.max("_kept"), F.min("_id")).alias("_first"))
     )
+    taken = kept.where("_times > 0").groupBy("_slug", "_suffix").agg(F.collect_set("_times").alias("_taken"))
+    free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size("_taken") + 1), F.col("_taken")))
+    times = F.when(F.col(id_col) == F.col("_first"), 0).otherwise(F.coalesce(free, F.lit(1)))
+    suffix = F.repeat(F.concat(F.lit("_"), F.col("_suffix")), times)
     return (
-        candidates.join(winners, "_address", "left")
-        .withColumn(email_col, F.when(F.col(id_col) == F.col("_winner"), address).otherwise(suffixed))
-        .drop("_address", "_built", "_winner")
+        rows.join(first, "_slug", "left")
+        .join(taken, ["_slug", "_suffix"], "left")
+        .withColumn(email_col, F.coalesce(F.col(email_col), F.concat("_slug", suffix, at_domain)))
+        .select(*df.columns)
     )
 
 

@@ -5,6 +5,7 @@ tables, and idempotence of the whole cleaning job."""
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -109,11 +110,38 @@ def test_regenerated_emails_resolve_collisions(spark):
     }
 
 
-def test_regenerated_emails_are_unique_and_valid(spark):
-    out = cleaning_jobs.regenerate_student_emails(spark, data_dir("odd"))
-    assert out.where(F.col("email").isNull()).count() == 0
-    assert out.select("email").distinct().count() == out.count()
-    assert out.where(~F.col("email").rlike(r"^[a-z0-9_%+-]+(\.[a-z0-9_%+-]+)*@[a-z0-9-]+(\.[a-z0-9-]+)+$")).count() == 0
+def test_regenerated_emails_pass_over_taken_suffixes(spark):
+    """Made-up rows whose kept addresses look like built ones, some of them repeated."""
+    rows = [(4, "Ada Ames", None), (9, "Ada Ames", None), (12, "Someone", "ada.ames_9@uni.example"),
+            (13, "Else", "ada.ames_9@uni.example"), (14, "X", "ada.ames_9_9_9@uni.example"),
+            (15, "X", "ada.ames_9_9@other.example"), (16, "Ada Ames", None), (17, "X", "ada.ames_4@uni.example"),
+            (18, "X", "ada.ames_16_17@uni.example"), (20, "Bo", None), (21, "Y", "bo@uni.example"),
+            (22, "Y", "bo_20@uni.example"), (23, "Y", "bo_20_20@uni.example"), (30, "User31", None), (31, None, None)]
+    df = _frame(spark, [(i, n, e, None, "x") for i, n, e in rows], schemas.STUDENTS)
+    out = dict(cleaning.regenerate_emails(df, "student_id", "uni.example").select("student_id", "email").collect())
+    assert out == {i: e for i, _, e in rows if e} | {
+        4: "ada.ames@uni.example",
+        9: "ada.ames_9_9@uni.example",
+        16: "ada.ames_16@uni.example",
+        20: "bo_20_20_20@uni.example",
+        30: "user31@uni.example",
+        31: "user31_31@uni.example",
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table", ["students", "professors"])
+def test_regenerated_emails_keep_valid_ones(spark, folder, table):
+    """Every address is valid, kept ones stay, and a built one occurs in no other row."""
+    job = getattr(cleaning_jobs, f"regenerate_{table[:-1]}_emails")
+    stored = read_tables(spark, data_dir(folder), [table])[table].collect()
+    kept = {r[0]: python_email(r["email"]) for r in stored}
+    found = job(spark, data_dir(folder)).collect()
+    uses = Counter(email for _, email in found)
+    assert len(found) == len(stored)
+    for row_id, email in found:
+        assert EMAIL.fullmatch(email)
+        assert email == kept[row_id] if kept[row_id] else uses[email] == 1
 
 
 def test_harmonize_credits(spark):
