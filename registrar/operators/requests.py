@@ -35,6 +35,9 @@ a window over the whole table.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,22 +66,32 @@ AUDIT_COLUMNS = (
 class RequestResult:
     """Outputs of applying a batch of requests.
 
-    ``outcomes`` and ``state`` are lazy DataFrames; ``audit`` is built on
-    first use, so callers that need no audit do not pay for it.
+    ``outcomes`` and ``state`` are lazy DataFrames; ``events`` and ``audit``
+    are built on first use, so callers that need no audit do not pay for it.
     """
 
-    def __init__(self, outcomes: DataFrame, state: DataFrame, audit_builder, resolved: DataFrame):
+    def __init__(
+        self,
+        outcomes: DataFrame,
+        state: DataFrame,
+        find_events: Callable[[], DataFrame],
+        first_audit_id: int | Column,
+        resolved: DataFrame,
+    ):
         self.outcomes = outcomes
         self.state = state
         self.resolved = resolved
-        self._audit_builder = audit_builder
-        self._audit: DataFrame | None = None
+        self._find_events = find_events
+        self._first_audit_id = first_audit_id
+
+    @functools.cached_property
+    def events(self) -> DataFrame:
+        """The changed enrollment rows with the request that changed each."""
+        return self._find_events()
 
-    @property
+    @functools.cached_property
     def audit(self) -> DataFrame:
-        if self._audit is None:
-            self._audit = self._audit_builder()
-        return self._audit
+        return number_audit(self.events, self._first_audit_id)
 
 
 def normalized_op(op: Column) -> Column:
@@ -256,6 +269,16 @@ def _new_ids(resolved: DataFrame, next_id: Column) -> DataFrame:
     )
 
 
+def _with_new_ids(resolved: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """``resolved`` with ``gen_id``, the id of the added row that a request affects.
+
+    Requests on initial rows have no key to join on, so they stay out of the join.
+    """
+    gen_ids = new_ids.select(F.col("request_id").alias("gen_key"), F.col("new_id").alias("gen_id"))
+    on_initial = resolved.where(F.col("gen_key").isNull()).withColumn("gen_id", F.lit(None).cast("long"))
+    return resolved.join(gen_ids, "gen_key").unionByName(on_initial)
+
+
 def apply_requests(
     state: DataFrame,
     requests: DataFrame,
@@ -267,14 +290,14 @@ def apply_requests(
     chunk_size: int = DEFAULT_CHUNK,
     resolved: DataFrame | None = None,
 ) -> RequestResult:
-    """Apply ``requests`` to ``state`` (enrollments without exact repeats).
-
-    New enrollments get ids from ``next_id`` (default: highest state id + 1)
-    in order of acceptance. The audit has one row per changed enrollment row,
-    numbered from ``first_audit_id`` in request order, then enrollment id.
-    With ``atomic`` any rejected request rejects the whole batch: the state is
-    returned unchanged, the audit is empty, and requests that passed their
-    checks report BATCH_REJECTED.
+    """Apply ``requests`` to ``state``, enrollments that may hold exact repeats.
+
+    The new state has no repeats. New enrollments get ids from ``next_id``
+    (default: highest state id + 1) in order of acceptance. The audit has one
+    row per changed enrollment row, numbered from ``first_audit_id`` in request
+    order, then enrollment id. With ``atomic`` any rejected request rejects the
+    whole batch: the rows stay as they were, the audit is empty, and requests
+    that passed their checks report BATCH_REJECTED.
     """
     state = state.select(*STATE_COLUMNS)
     if next_id is None:
@@ -284,45 +307,32 @@ def apply_requests(
     if resolved is None:
         resolved = materialize(resolve(state, requests, students, courses, chunk_size))
     new_ids = materialize(_new_ids(resolved, next_id))
-    gen_ids = new_ids.select(F.col("request_id").alias("gen_key"), F.col("new_id").alias("gen_id"))
-    accepted = resolved.where(F.col("accepted")).join(gen_ids, "gen_key", "left")
-
-    affected_id = F.when(F.col("gen_key").isNull(), F.col("init_min_id")).otherwise(F.col("gen_id"))
-    outcomes = (
-        resolved.join(accepted.select("request_id", affected_id.alias("enrollment_id")), "request_id", "left")
-        .select(
-            "request_id",
-            "accepted",
-            "reason",
-            F.when(F.col("accepted"), F.col("enrollment_id")).alias("enrollment_id"),
-        )
+    numbered = _with_new_ids(resolved, new_ids)
+    outcomes = numbered.select(
+        "request_id",
+        "accepted",
+        "reason",
+        F.when(F.col("accepted"), F.coalesce("gen_id", "init_min_id")).alias("enrollment_id"),
     )
 
-    changes = accepted.where(F.col("op").isin("REMOVE", "UPDATE"))
+    changes = resolved.where(F.col("accepted") & F.col("op").isin("REMOVE", "UPDATE"))
+    last_grade = F.max_by(F.col("grade"), F.when(F.col("op") == "UPDATE", F.col("request_id")))
+    removed = F.max(F.col("op") == "REMOVE")
     initial_changes = (
         changes.where(F.col("gen_key").isNull())
         .groupBy(*TRIPLE)
-        .agg(
-            F.max(F.col("op") == "REMOVE").alias("_removed"),
-            F.max_by(F.col("grade"), F.when(F.col("op") == "UPDATE", F.col("request_id"))).alias("_grade"),
-        )
+        .agg(removed.alias("_removed"), last_grade.alias("_grade"))
     )
     kept_initial = (
-        state.join(initial_changes, TRIPLE, "left")
+        state.distinct()
+        .join(initial_changes, TRIPLE, "left")
         .where(~F.coalesce(F.col("_removed"), F.lit(False)))
-        .select(
-            "enrollment_id",
-            *TRIPLE,
-            F.when(F.col("_grade").isNotNull(), F.col("_grade")).otherwise(F.col("grade")).alias("grade"),
-        )
+        .select("enrollment_id", *TRIPLE, F.coalesce("_grade", "grade").alias("grade"))
     )
     added_changes = (
         changes.where(F.col("gen_key").isNotNull())
         .groupBy("gen_key")
-        .agg(
-            F.max(F.col("op") == "REMOVE").alias("_removed"),
-            F.max_by(F.col("grade"), F.when(F.col("op") == "UPDATE", F.col("request_id"))).alias("_grade"),
-        )
+        .agg(removed.alias("_removed"), last_grade.alias("_grade"))
     )
     kept_added = (
         new_ids.join(added_changes, new_ids["request_id"] == added_changes["gen_key"], "left")
@@ -331,8 +341,8 @@ def apply_requests(
     )
     new_state = kept_initial.unionByName(kept_added)
 
-    def audit() -> DataFrame:
-        return _audit_rows(state, accepted, new_ids, first_audit_id)
+    def events() -> DataFrame:
+        return _changed_rows(state, numbered.where(F.col("accepted")), new_ids)
 
     if atomic:
         failures = resolved.where(~F.col("accepted")).agg(F.count(F.lit(1))).scalar()
@@ -345,16 +355,20 @@ def apply_requests(
             .alias("reason"),
             F.when(rejected, F.lit(None).cast("long")).otherwise(F.col("enrollment_id")).alias("enrollment_id"),
         )
-        new_state = new_state.where(~rejected).unionByName(state.where(rejected))
-        unfiltered = audit
+        new_state = new_state.where(~rejected).unionByName(state.distinct().where(rejected))
+        unfiltered = events
 
-        def audit() -> DataFrame:
+        def events() -> DataFrame:
             return unfiltered().where(~rejected)
 
-    return RequestResult(outcomes, new_state, audit, resolved)
+    return RequestResult(outcomes, new_state, events, first_audit_id, resolved)
 
 
-def _audit_rows(state: DataFrame, accepted: DataFrame, new_ids: DataFrame, first_audit_id) -> DataFrame:
+def _changed_rows(state: DataFrame, accepted: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """One row per enrollment row that a request inserted, deleted or updated.
+
+    ``added`` tells rows that a request inserted from initial ones.
+    """
     grade_type = state.schema["grade"].dataType
     null_grade = F.lit(None).cast(grade_type)
 
@@ -396,7 +410,8 @@ def _audit_rows(state: DataFrame, accepted: DataFrame, new_ids: DataFrame, first
         )
     )
     rows = state.select("enrollment_id", *TRIPLE, F.col("grade").alias("_own_grade"))
-    initial_rows = on_initial.join(rows, TRIPLE).select(
+    # Exact repeats of an initial row are one row.
+    initial_rows = on_initial.join(rows, TRIPLE).dropDuplicates(["request_id", "enrollment_id"]).select(
         "request_id",
         F.col("ts").alias("changed_at"),
         action.alias("action"),
@@ -406,16 +421,21 @@ def _audit_rows(state: DataFrame, accepted: DataFrame, new_ids: DataFrame, first
         new_grade.alias("new_grade"),
     )
 
-    # Numbering reads the rows twice (bucket counts, then the numbers), and
-    # they come from a join with the whole state, so they are computed once.
-    audit = materialize(
-        inserts.unionByName(on_added).unionByName(initial_rows).where(
-            (F.col("action") != "UPDATE") | ~F.col("old_grade").eqNullSafe(F.col("new_grade"))
-        )
+    # Several uses read these rows, and they come from a join with the whole
+    # state, so they are computed once.
+    return materialize(
+        inserts.unionByName(on_added)
+        .withColumn("added", F.lit(True))
+        .unionByName(initial_rows.withColumn("added", F.lit(False)))
+        .where((F.col("action") != "UPDATE") | ~F.col("old_grade").eqNullSafe(F.col("new_grade")))
     )
+
+
+def number_audit(events: DataFrame, first_audit_id: int | Column = 1) -> DataFrame:
+    """The audit journal: changed rows numbered in request order, then enrollment id."""
     start = first_audit_id if isinstance(first_audit_id, Column) else F.lit(first_audit_id)
     numbered = dense_number(
-        audit,
+        events,
         [F.col("request_id"), F.col("enrollment_id")],
         F.floor(F.col("request_id") / F.lit(DEFAULT_CHUNK)),
         "audit_id",
@@ -424,14 +444,21 @@ def _audit_rows(state: DataFrame, accepted: DataFrame, new_ids: DataFrame, first
     return numbered.select(*AUDIT_COLUMNS)
 
 
-def outcome_summary(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+def latest_audit(events: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` rows of the audit journal, newest first.
+
+    Only these rows are sorted and numbered, downwards from the number of all.
+    """
+    order = [F.col("request_id").desc(), F.col("enrollment_id").desc()]
+    total = events.agg(F.count(F.lit(1))).scalar()
+    place = F.row_number().over(Window.orderBy(*order))
+    latest = events.orderBy(*order).limit(n).withColumn("audit_id", (total - place + 1).cast("long"))
+    return latest.select(*AUDIT_COLUMNS).orderBy(F.col("audit_id").desc())
+
+
+def outcome_summary(resolved: DataFrame) -> DataFrame:
     """Request counts by normalized op, acceptance and reason."""
-    ops = distinct_requests(requests).select("request_id", "op")
-    return (
-        outcomes.join(ops, "request_id", "left")
-        .groupBy("op", "accepted", "reason")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    return resolved.groupBy("op", "accepted", "reason").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def audit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -440,34 +467,26 @@ def audit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     A row whose triple changed is logged as a DELETE and an INSERT; a grade
     change (NULL versus a value included) as an UPDATE; unchanged rows not at all.
     """
-    b = before.select("enrollment_id", *[F.col(c).alias(f"b_{c}") for c in (*TRIPLE, "grade")])
-    a = after.select("enrollment_id", *[F.col(c).alias(f"a_{c}") for c in (*TRIPLE, "grade")])
-    joined = b.join(a, "enrollment_id", "full_outer")
-    in_before = F.col("b_student_id").isNotNull() | F.col("b_course_id").isNotNull() | F.col("b_semester").isNotNull()
-    in_after = F.col("a_student_id").isNotNull() | F.col("a_course_id").isNotNull() | F.col("a_semester").isNotNull()
-    same_triple = F.lit(True)
-    for c in TRIPLE:
-        same_triple = same_triple & F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-    grade_type = before.schema["grade"].dataType
-    null_grade = F.lit(None).cast(grade_type)
-    after_cols = [F.col(f"a_{c}").alias(c) for c in TRIPLE]
-    before_cols = [F.col(f"b_{c}").alias(c) for c in TRIPLE]
-    joined = joined.withColumn("_in_b", in_before).withColumn("_in_a", in_after)
-    inserts = joined.where(F.col("_in_a") & (~F.col("_in_b") | ~same_triple)).select(
-        F.lit("INSERT").alias("action"), "enrollment_id", *after_cols,
-        null_grade.alias("old_grade"), F.col("a_grade").alias("new_grade"),
-    )
-    deletes = joined.where(F.col("_in_b") & (~F.col("_in_a") | ~same_triple)).select(
-        F.lit("DELETE").alias("action"), "enrollment_id", *before_cols,
-        F.col("b_grade").alias("old_grade"), null_grade.alias("new_grade"),
-    )
-    updates = joined.where(
-        F.col("_in_a") & F.col("_in_b") & same_triple & ~F.col("b_grade").eqNullSafe(F.col("a_grade"))
-    ).select(
-        F.lit("UPDATE").alias("action"), "enrollment_id", *after_cols,
-        F.col("b_grade").alias("old_grade"), F.col("a_grade").alias("new_grade"),
-    )
-    return inserts.unionByName(deletes).unionByName(updates)
+    no_grade = F.lit(None).cast(before.schema["grade"].dataType)
+    rows = [side.select("enrollment_id", F.struct(*TRIPLE, "grade").alias(name)) for side, name in ((before, "b"), (after, "a"))]
+    joined = rows[0].join(rows[1], "enrollment_id", "full_outer")
+
+    def change(action: str, side: str, old: Column, new: Column) -> Column:
+        triple = [F.col(f"{side}.{c}").alias(c) for c in TRIPLE]
+        return F.struct(F.lit(action).alias("action"), *triple, old.alias("old_grade"), new.alias("new_grade"))
+
+    deleted = change("DELETE", "b", F.col("b.grade"), no_grade)
+    inserted = change("INSERT", "a", no_grade, F.col("a.grade"))
+    updated = change("UPDATE", "a", F.col("b.grade"), F.col("a.grade"))
+    same_triple = F.struct(*[F.col(f"b.{c}") for c in TRIPLE]).eqNullSafe(F.struct(*[F.col(f"a.{c}") for c in TRIPLE]))
+    changes = (
+        F.when(F.col("b").isNull(), F.array(inserted))
+        .when(F.col("a").isNull(), F.array(deleted))
+        .when(~same_triple, F.array(deleted, inserted))
+        .when(~F.col("b.grade").eqNullSafe(F.col("a.grade")), F.array(updated))
+    )
+    found = joined.select("enrollment_id", F.explode(changes).alias("change"))
+    return found.select("change.action", "enrollment_id", *[f"change.{c}" for c in (*TRIPLE, "old_grade", "new_grade")])
 
 
 def rebuild_state(initial: DataFrame, audit: DataFrame) -> DataFrame:

@@ -12,24 +12,21 @@ taking (spark, data_dir).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators import requests as rq
+from registrar.operators.history import version_history
 from registrar.session import fresh_dir, materialize
 from registrar.sources import storage
-from registrar.sources.tables import read_tables, table_path
+from registrar.sources.tables import read_table, read_tables, table_path
 
 BATCH_OUTPUTS = ("state", "outcomes", "audit", "quarantine", "counts")
 
 
-def initial_state(enrollments: DataFrame) -> DataFrame:
-    """Enrollments without exact repeats (copies share their enrollment_id)."""
-    return enrollments.select(*rq.STATE_COLUMNS).distinct()
-
-
 def run_request_batch(
     spark: SparkSession,
     state: DataFrame,
@@ -43,7 +40,7 @@ def run_request_batch(
     atomic: bool = False,
     folder: str | None = None,
     previous_max_request_id: int | None = None,
-    write_state: bool = True,
+    write_state: Callable[[DataFrame], dict] | None = None,
 ) -> str:
     """Apply one batch and publish its outputs under ``out_dir``; return the folder.
 
@@ -55,8 +52,8 @@ def run_request_batch(
 
     With ``atomic`` any failing request rejects the whole batch: the outcomes
     say so, the published state is the input state and the audit is empty.
-    ``write_state=False`` leaves the state out (a stream keeps only periodic
-    snapshots and rebuilds the state in between from the audit).
+    ``write_state`` replaces how the new state is written; what it returns
+    goes into the marker.
     """
     folder = folder or storage.new_run(out_dir)
     if next_id is None:
@@ -87,10 +84,13 @@ def run_request_batch(
             F.coalesce(F.col("reason"), F.lit("BATCH_REJECTED")).alias("reason"),
             F.lit(None).cast("long").alias("enrollment_id"),
         )
-        new_state = state.select(*rq.STATE_COLUMNS)
+        new_state = state.select(*rq.STATE_COLUMNS).distinct()
         audit = audit.limit(0)
     storage.write_table(outcomes, f"{folder}/outcomes")
+    written_state = {}
     if write_state:
+        written_state = write_state(new_state)
+    else:
         storage.write_table(new_state, f"{folder}/state")
     storage.write_table(audit.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{folder}/audit")
     storage.write_table(rq.quarantine(requests), f"{folder}/quarantine")
@@ -107,14 +107,15 @@ def run_request_batch(
             "committed_at": datetime.now(timezone.utc).isoformat(),
             "batch_id": batch_id,
             "rejected": bool(rejected),
-            "has_state": bool(write_state),
             "next_id": int(next_id) + (0 if rejected else int(totals["adds"])),
+            "audit_rows": int(audit_rows),
             "next_audit_id": int(first_audit_id) + int(audit_rows),
             "max_request_id": max(
                 (v for v in (totals["max_request_id"], previous_max_request_id) if v is not None),
                 default=None,
             ),
-        },
+        }
+        | written_state,
     )
     return folder
 
@@ -127,68 +128,72 @@ def read_batch(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     t = read_tables(spark, data_dir, ("enrollments", "enrollment_requests", "students", "courses"))
-    return initial_state(t["enrollments"]), t["enrollment_requests"], t["students"], t["courses"]
+    return t["enrollments"], t["enrollment_requests"], t["students"], t["courses"]
 
 
-def _apply(spark: SparkSession, data_dir: str, op: str | None = None, atomic: bool = False):
+def _apply(spark: SparkSession, data_dir: str, op: str | None = None, atomic: bool = False) -> rq.RequestResult:
     state, requests, students, courses = _inputs(spark, data_dir)
     if op is not None:
         requests = requests.where(rq.normalized_op(F.col("op")) == op)
-    return rq.apply_requests(state, requests, students, courses, atomic=atomic), state, requests
+    return rq.apply_requests(state, requests, students, courses, atomic=atomic)
+
+
+def _state_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _inputs(spark, data_dir)[0].select(*rq.STATE_COLUMNS).distinct()
 
 
 def apply_enrollment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job over the stored tables and return its published outcomes."""
-    state, requests, students, courses = _inputs(spark, data_dir)
-    folder = run_request_batch(spark, state, requests, students, courses, fresh_dir(spark, "requests"))
+    folder = run_request_batch(spark, *_inputs(spark, data_dir), fresh_dir(spark, "requests"))
     return read_batch(spark, folder)["outcomes"]
 
 
 def apply_enrollment_requests_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _apply(spark, data_dir, atomic=True)[0].outcomes
+    return _apply(spark, data_dir, atomic=True).outcomes
 
 
 def add_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _apply(spark, data_dir, op="ADD")[0].outcomes
+    return _apply(spark, data_dir, op="ADD").outcomes
 
 
 def remove_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _apply(spark, data_dir, op="REMOVE")[0].outcomes
+    return _apply(spark, data_dir, op="REMOVE").outcomes
 
 
 def update_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _apply(spark, data_dir, op="UPDATE")[0].outcomes
+    return _apply(spark, data_dir, op="UPDATE").outcomes
 
 
 def enrollment_state_after_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _apply(spark, data_dir)[0].state
+    return _apply(spark, data_dir).state
+
+
+def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each enrollment, with the requests that began and ended it."""
+    return version_history(_state_before(spark, data_dir), _apply(spark, data_dir).events)
 
 
 def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, before, _ = _apply(spark, data_dir)
-    return rq.audit_changes(before, result.state)
+    return rq.audit_changes(_state_before(spark, data_dir), _apply(spark, data_dir).state)
 
 
 def recent_audit(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    audit = _apply(spark, data_dir)[0].audit
-    return audit.orderBy(F.col("audit_id").desc()).limit(n)
+    return rq.latest_audit(_apply(spark, data_dir).events, n)
 
 
 def quarantine_invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, requests, _, _ = _inputs(spark, data_dir)
-    return rq.quarantine(requests)
+    return rq.quarantine(_inputs(spark, data_dir)[1])
 
 
 def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _, requests = _apply(spark, data_dir)
-    return rq.outcome_summary(result.outcomes, requests)
+    state, requests, students, courses = _inputs(spark, data_dir)
+    return rq.outcome_summary(rq.resolve(state, requests, students, courses))
 
 
 def rebuild_state_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, before, _ = _apply(spark, data_dir)
-    return rq.rebuild_state(before, result.audit)
+    return rq.rebuild_state(_state_before(spark, data_dir), _apply(spark, data_dir).audit)
 
 
 # Reference SQL (DuckDB) for the request checks that need no ordering.
@@ -215,14 +220,13 @@ def _stream_run(spark: SparkSession, data_dir: str) -> str:
     """Run the request stream over the stored requests table; return its output folder."""
     from registrar.streaming.enrollment_stream import start_enrollment_stream
 
-    state, _, students, courses = _inputs(spark, data_dir)
     out_dir = fresh_dir(spark, "request-stream")
     query = start_enrollment_stream(
         spark,
         table_path(data_dir, "enrollment_requests"),
-        state,
-        students,
-        courses,
+        read_table(spark, data_dir, "enrollments"),
+        lambda: read_table(spark, data_dir, "students"),
+        lambda: read_table(spark, data_dir, "courses"),
         out_dir,
         f"{out_dir}/_checkpoint",
     )
@@ -239,8 +243,7 @@ def enrollment_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrollment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from registrar.streaming.enrollment_stream import stream_state
 
-    out_dir = _stream_run(spark, data_dir)
-    return stream_state(spark, out_dir, _inputs(spark, data_dir)[0])
+    return stream_state(spark, _stream_run(spark, data_dir))
 
 
 def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

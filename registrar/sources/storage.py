@@ -8,6 +8,7 @@ here deletes or renames data.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def _path(spark: SparkSession, path: str):
     return fs, hadoop_path
 
 
+def literal_path(path: str) -> str:
+    """``path`` as a pattern that matches nothing but itself."""
+    return re.sub(r"([\\{}\[\]*?^])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))
@@ -77,15 +83,20 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def committed_names(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the committed folders under ``parent``, found in one listing."""
+    pattern = f"{literal_path(parent.rstrip('/'))}/*/{COMMIT_MARKER}/_SUCCESS"
+    fs, p = _path(spark, pattern)
+    return sorted(found.getPath().getParent().getParent().getName() for found in fs.globStatus(p) or [])
+
+
 def committed_runs(spark: SparkSession, parent: str) -> list[tuple[str, dict]]:
     """Every committed run folder under ``parent`` with its marker payload.
 
-    Markers are found with file-system calls and all payloads are read in one
-    Spark read, so the cost does not grow by one job per run.
+    All payloads are read in one Spark read, so the cost does not grow by one
+    job per run.
     """
-    names = [
-        name for name in list_dirs(spark, parent) if exists(spark, f"{parent}/{name}/{COMMIT_MARKER}/_SUCCESS")
-    ]
+    names = committed_names(spark, parent)
     if not names:
         return []
     rows = (

@@ -6,7 +6,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 
-def replay(state_rows, request_rows, student_ids, course_ids, next_id=None, ops=None):
+def replay(state_rows, request_rows, student_ids, course_ids, next_id=None, ops=None, request_ids=False):
     """Apply requests in request_id order; return (outcomes, state, audit).
 
     state_rows: (enrollment_id, student_id, course_id, semester, grade)
@@ -69,6 +69,6 @@ def replay(state_rows, request_rows, student_ids, course_ids, next_id=None, ops=
                 rows[eid][4] = grade
             outcomes[rid] = (rid, True, None, present[0])
     audit.sort(key=lambda a: (a[0], a[3]))
-    numbered = [(i, *a[1:]) for i, a in enumerate(audit, start=1)]
+    numbered = [(i, *a[0 if request_ids else 1 :]) for i, a in enumerate(audit, start=1)]
     state = sorted(tuple(r) for r in rows.values())
     return sorted(outcomes.values()), state, numbered

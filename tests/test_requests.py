@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from registrar import schemas
 from registrar.operators import requests as rq
+from registrar.operators.history import version_history
 from registrar.sources.tables import read_tables
 from replay import replay
 
@@ -25,13 +26,14 @@ def _inputs(spark, folder):
     return state, t["enrollment_requests"], t["students"], t["courses"]
 
 
-def _reference(state, requests, students, courses, ops=None):
+def _reference(state, requests, students, courses, ops=None, request_ids=False):
     return replay(
         [tuple(r) for r in state.collect()],
         [tuple(r) for r in requests.collect()],
         {r[0] for r in students.select("student_id").collect()},
         {r[0] for r in courses.select("course_id").collect()},
         ops=ops,
+        request_ids=request_ids,
     )
 
 
@@ -48,6 +50,36 @@ def test_engine_equals_replay(spark, folder, chunk):
     assert _sorted(result.outcomes) == outcomes
     assert _sorted(result.state) == final
     assert _sorted(result.audit) == audit
+    latest = [tuple(r) for r in rq.latest_audit(result.events, 50).collect()]
+    assert latest == audit[:-51:-1]
+
+
+def python_history(state, audit):
+    """Versions built one by one from a replay's audit rows."""
+    versions = {r[0]: [[*r[1:5], None, None]] for r in state}
+    for _, rid, at, action, eid, s, c, sem, _, new in audit:
+        if eid in versions:
+            versions[eid][-1][5] = (rid, at)
+        if action != "DELETE":
+            versions.setdefault(eid, []).append([s, c, sem, new, (rid, at), None])
+    return sorted(
+        (eid, n, *v[:4], (v[4] or (None,))[0], (v[5] or (None,))[0], (v[4] or (None, None))[1], (v[5] or (None, None))[1])
+        for eid, rows in versions.items()
+        for n, v in enumerate(rows, start=1)
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("chunk", [rq.DEFAULT_CHUNK, 7])
+def test_history_equals_replay(spark, folder, chunk):
+    state, requests, students, courses = _inputs(spark, folder)
+    result = rq.apply_requests(state, requests, students, courses)
+    found = _sorted(version_history(state, result.events, chunk))
+    _, final, _ = _reference(state, requests, students, courses)
+    keyed = _reference(state, requests, students, courses, request_ids=True)[2]
+    assert found == python_history(_sorted(state), keyed)
+    open_versions = sorted((v[0], *v[2:6]) for v in found if v[7] is None)
+    assert open_versions == final
 
 
 @pytest.mark.parametrize("op", ["ADD", "REMOVE", "UPDATE"])

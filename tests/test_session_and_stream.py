@@ -36,15 +36,19 @@ def test_stream_reads_tables_of_several_files(spark, tmp_path):
     stored = read_tables(spark, data_dir("sf0.001"), names)
     source = str(tmp_path / "enrollment_requests.parquet")
     stored["enrollment_requests"].repartitionByRange(3, "request_id").write.parquet(source)
-    state = stored["enrollments"].distinct()
     out = str(tmp_path / "run-7" / "stream")
     query = start_enrollment_stream(
-        spark, source, state, stored["students"], stored["courses"], out, f"{out}/_checkpoint", files_per_batch=2
+        spark, source, stored["enrollments"], lambda: stored["students"], lambda: stored["courses"], out, f"{out}/_checkpoint"
     )
     query.awaitTermination()
     assert (tmp_path / "run-7" / "stream" / "batches").is_dir()
     expected = request_jobs.enrollment_state_after_requests(spark, data_dir("sf0.001"))
     columns = ["student_id", "course_id", "semester", "grade"]
-    assert rows_of(stream_state(spark, out, state).select(columns)) == rows_of(expected.select(columns))
+    assert rows_of(stream_state(spark, out).select(columns)) == rows_of(expected.select(columns))
     ids = stored["enrollment_requests"].select("request_id").distinct()
     assert stream_outcomes(spark, out).count() == ids.count()
+
+
+def test_stream_reads_a_single_file(spark):
+    found = request_jobs.enrollment_request_stream(spark, data_dir("sf0.001"))
+    assert rows_of(found) == rows_of(request_jobs.apply_enrollment_requests(spark, data_dir("sf0.001")))

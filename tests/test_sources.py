@@ -6,15 +6,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
+import shutil
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, rows_of
 from registrar import schemas
-from registrar.plans import requests as request_jobs
+from registrar.operators import requests as rq
 from registrar.plans.loading import run_raw_load
 from registrar.schemas import RECORD_TABLES, TABLES
 from registrar.sources import csv_tables, storage
@@ -133,51 +134,61 @@ def _stage_request_files(spark, folder, target):
     return requests
 
 
-@pytest.mark.parametrize("snapshot_every", [10, 2])
-def test_stream_equals_batch_across_restarts(spark, tmp_path, snapshot_every):
+def test_stream_equals_batch_across_restarts(spark, tmp_path):
     folder = "sf0.001"
     t = read_tables(spark, data_dir(folder), ["enrollments", "students", "courses"])
-    state = request_jobs.initial_state(t["enrollments"])
+    state, people, courses = t["enrollments"], (lambda: t["students"]), (lambda: t["courses"])
     staged = tmp_path / "landing"
     requests = _stage_request_files(spark, folder, str(staged))
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    source = str(tmp_path / "source")
-    os.makedirs(source)
-    import shutil
-
-    def arrive(i):
-        for f in os.listdir(staged / f"part-{i}"):
-            if f.endswith(".parquet"):
-                target = os.path.join(source, f"part-{i}.parquet")
-                shutil.copy(staged / f"part-{i}" / f, target)
-                # files arrive in request order, one second apart
-                os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
-
-    arrive(0)
-    arrive(1)
-    q = es.start_enrollment_stream(spark, source, state, t["students"], t["courses"], out, checkpoint, files_per_batch=1, snapshot_every=snapshot_every)
-    q.awaitTermination()
-    assert len(es.committed_batches(spark, out)) == 2
-    arrive(2)
-    arrive(3)
-    q = es.start_enrollment_stream(spark, source, state, t["students"], t["courses"], out, checkpoint, files_per_batch=1, snapshot_every=snapshot_every)
-    q.awaitTermination()
-    batches = es.committed_batches(spark, out)
-    assert [b for b, _, _ in batches] == [0, 1, 2, 3]
+    source = tmp_path / "source [1]"
+    source.mkdir()
+
+    def deliver(*parts):
+        for i in parts:
+            for f in (staged / f"part-{i}").glob("*.parquet"):
+                shutil.copy(f, source / f"part-{i}.parquet")
+        es.start_enrollment_stream(spark, str(source), state, people, courses, out, checkpoint, buckets=7).awaitTermination()
+
+    deliver(1, 0)
+    assert [b for b, _ in es.committed_batches(spark, out)] == [0]
+    deliver(2)
+    deliver(3)
+    assert [b for b, _ in es.committed_batches(spark, out)] == [0, 1, 2]
     # A replayed batch writes nothing new.
-    writer = es.EnrollmentBatchWriter(spark, state, t["students"], t["courses"], out, snapshot_every)
-    writer(spark.read.parquet(source), 3)
-    assert len(es.committed_batches(spark, out)) == 4
-
-    from registrar.operators import requests as rq
+    writer = es.EnrollmentBatchWriter(spark, state, people, courses, out)
+    writer(requests, 2)
+    assert len(es.committed_batches(spark, out)) == 3
 
     batch = rq.apply_requests(state, requests, t["students"], t["courses"])
-    got = sorted(tuple(r) for r in es.stream_outcomes(spark, out).collect())
-    assert got == sorted(tuple(r) for r in batch.outcomes.collect())
-    assert sorted(tuple(r) for r in es.stream_state(spark, out, state).collect()) == sorted(tuple(r) for r in batch.state.collect())
-    snapshots = [b for b, _, p in batches if p["has_state"]]
-    assert snapshots == [b for b in range(4) if (b + 1) % snapshot_every == 0]
-    audit = es.stream_audit(spark, out).select(*rq.AUDIT_COLUMNS)
-    assert sorted(tuple(r) for r in audit.collect()) == sorted(tuple(r) for r in batch.audit.collect())
+    assert rows_of(es.stream_outcomes(spark, out)) == rows_of(batch.outcomes)
+    assert rows_of(es.stream_state(spark, out)) == rows_of(batch.state)
+    audit = rows_of(batch.audit)
+    assert rows_of(es.stream_audit(spark, out).select(*rq.AUDIT_COLUMNS)) == audit
+    recent = es.recent_stream_audit(spark, out, 5)
+    assert sorted(tuple(r)[:9] for r in recent.collect()) == sorted(audit)[-5:]
+    assert all("batch-0000000002" in f for f in recent.inputFiles())
     counts = {r.reason: r.requests for r in es.stream_counts(spark, out).collect()}
     assert sum(counts.values()) == batch.outcomes.count()
+
+
+def test_batch_reads_and_writes_only_its_students(spark, tmp_path):
+    """A request for a new student, added while the stream runs, leaves other buckets alone."""
+    state = spark.createDataFrame([(i, i, 1, 1, None) for i in range(1, 41)], schemas.ENROLLMENT_STATE)
+    courses = spark.createDataFrame([(1, "C", 3, 1, "x")], schemas.COURSES)
+    known = [1]
+    writer = es.EnrollmentBatchWriter(
+        spark, state, lambda: spark.createDataFrame([(s,) for s in known], "student_id long"), lambda: courses,
+        str(tmp_path), buckets=8,
+    )
+    ts = datetime(2026, 1, 5)
+    writer(spark.createDataFrame([(1, ts, "REMOVE", 1, 1, 1, None), (2, ts, "ADD", 50, 1, 1, None)], schemas.ENROLLMENT_REQUESTS), 0)
+    known.append(50)
+    writer(spark.createDataFrame([(3, ts, "ADD", 50, 1, 1, None)], schemas.ENROLLMENT_REQUESTS), 1)
+    assert [r.reason for r in es.stream_outcomes(spark, str(tmp_path)).orderBy("request_id").collect()] == [None, "UNKNOWN_STUDENT", None]
+    bucket = spark.range(50, 51).select(es.bucket_of(F.col("id"), 8)).first()[0]
+    marker = storage.read_marker(spark, es.committed_batches(spark, str(tmp_path))[-1][1])
+    newest = [b for b, place in marker["state"].items() if "batch-0000000001" in place]
+    assert newest == [str(bucket)]
+    assert all(f"bucket={bucket}/" in f for f in es.read_buckets(spark, marker, [bucket]).inputFiles())
+    assert sorted(r.student_id for r in es.stream_state(spark, str(tmp_path)).collect()) == [*range(2, 41), 50]
