@@ -153,3 +153,31 @@ def utf16_statement(
     )
     missing = start_offset.isNull() | end_offset.isNull() | units.isNull()
     return F.when(missing, F.lit(None)).otherwise(cut)
+
+
+# A statement read from left to right: strings in single quotes (a doubled quote
+# stays inside, an open one runs to the end), comments up to the end of the line,
+# and whatever lies between. Possessive, so that long strings need no stack.
+_WORD_BEFORE = r"(?<=[\p{L}\p{N}_])"
+_STATEMENT_PARTS = (
+    rf"(?:(?!{_WORD_BEFORE})N)?'[^']*+(?:''[^']*+)*+(?:'|\z)"
+    r"|--[^\n]*+"
+    rf"|(?:[^'N-]|N(?!')|{_WORD_BEFORE}N|-(?!-))++"
+)
+_NUMBER = r"(?<![\p{L}_0-9])[0-9]++(?![\p{L}_])"
+
+
+def statement_shape(statement: Column) -> Column:
+    """A SQL statement with its literals, comments and spacing taken out.
+
+    Strings and numbers become ``?`` and a list of them one ``?``, so that
+    statements that differ only in their values are equal. Case stays.
+    """
+    parts = F.transform(
+        F.regexp_extract_all(statement, F.lit(_STATEMENT_PARTS), F.lit(0)),
+        lambda part: F.when(part.startswith("'") | part.startswith("N'"), "?")
+        .when(part.startswith("--"), " ")
+        .otherwise(part),
+    )
+    numbers = F.regexp_replace(F.array_join(parts, ""), _NUMBER, "?")
+    return F.regexp_replace(collapse_spaces(numbers), r"\?(?: ?, ?\?)++", "?")

@@ -185,12 +185,15 @@ def deduplicate_enrollments(
 
 
 def deduplicate_memberships(memberships: DataFrame, students_map: DataFrame) -> DataFrame:
-    """One (student_id, club_id) row per membership of a surviving student.
+    """One row per (student, club) of surviving students, with every input column.
 
     Ids without an entry in the map, and clubs that don't exist, stay.
     """
     repointed = repoint(memberships, "student_id", students_map, "student_id")
-    return repointed.select("student_id", "club_id").distinct()
+    pair = ["student_id", "club_id"]
+    rest = [F.min(c).alias(c) for c in memberships.columns if c not in pair]
+    merged = repointed.groupBy(*pair).agg(*rest) if rest else repointed.distinct()
+    return merged.select(*memberships.columns)
 
 
 # Reference SQL (DuckDB) for the credit rule, used to test harmonize_credits.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.functions.text import simple_lower, utf16_statement, utf16_trimmed_bytes, utf16_units
+from registrar.functions.text import simple_lower, statement_shape, utf16_statement, utf16_trimmed_bytes, utf16_units
 
 _COUNTERS = ("user_seeks", "user_scans", "user_lookups", "user_updates")
 _INDEX_KEY = ["database_id", "object_id", "index_id"]
@@ -117,6 +117,39 @@ def active_requests_report(
     ).orderBy(F.col("total_elapsed_time").desc())
 
 
+def statement_load_report(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
+    """How much load each shape of statement puts on the server, over all running requests.
+
+    Requests whose statement handle has no text drop out. Many requests run one
+    statement, so they are summed up before they meet its text.
+    """
+    place = ["sql_handle", "statement_start_offset", "statement_end_offset"]
+    running = requests.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("cpu_time").alias("cpu"),
+        F.sum("total_elapsed_time").alias("elapsed"),
+        F.max("total_elapsed_time").alias("longest"),
+    )
+    cut = utf16_statement(
+        utf16_units(F.col("text")),
+        utf16_trimmed_bytes(F.col("text")),
+        F.col("statement_start_offset"),
+        F.col("statement_end_offset"),
+    )
+    return (
+        running.join(sql_texts, "sql_handle")
+        .withColumn("statement", statement_shape(cut))
+        .where(F.col("statement").isNotNull())
+        .groupBy("statement")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("cpu").alias("sum_cpu_time"),
+            F.sum("elapsed").alias("sum_elapsed_time"),
+            F.max("longest").alias("max_elapsed_time"),
+        )
+    )
+
+
 def top_waits_report(wait_stats: DataFrame, k: int = 20) -> DataFrame:
     """The k wait types with the most wait time, sleeps excluded.
 

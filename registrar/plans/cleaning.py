@@ -46,7 +46,10 @@ def survivor_maps(db: dict[str, DataFrame], keep: bool = False) -> dict[str, Dat
 def clean_tables(
     db: dict[str, DataFrame], maps: dict[str, DataFrame] | None = None, with_emails: bool = True
 ) -> dict[str, DataFrame]:
-    """The five cleaned record tables, as lazy DataFrames.
+    """The cleaned tables of ``db``, as lazy DataFrames.
+
+    ``db`` holds the record tables, and clubs and memberships if they are to be
+    cleaned too. Clubs stay as they are: different clubs may share a name.
 
     ``with_emails=False`` leaves out e-mail regeneration (the e-mail columns
     then hold the validated addresses only); reports that never read e-mails
@@ -67,13 +70,18 @@ def clean_tables(
         students = cleaning.regenerate_emails(students, "student_id", cleaning.STUDENT_DOMAIN)
         professors = cleaning.regenerate_emails(professors, "professor_id", cleaning.PROFESSOR_DOMAIN)
     courses = cleaning.harmonize_credits(courses)
-    return {
+    cleaned = {
         "departments": departments.select(*db["departments"].columns),
         "professors": professors.select(*db["professors"].columns),
         "students": students.select(*db["students"].columns),
         "courses": courses.select(*db["courses"].columns),
         "enrollments": enrollments.select(*db["enrollments"].columns),
     }
+    if "clubs" in db:
+        cleaned["clubs"] = db["clubs"]
+    if "student_clubs" in db:
+        cleaned["student_clubs"] = cleaning.deduplicate_memberships(db["student_clubs"], maps["students"])
+    return cleaned
 
 
 def run_cleaning(spark: SparkSession, db: dict[str, DataFrame], out_dir: str) -> str:
@@ -88,14 +96,14 @@ def run_cleaning(spark: SparkSession, db: dict[str, DataFrame], out_dir: str) ->
         storage.write_table(df, f"{run}/maps/{name}")
         maps[name] = spark.read.parquet(f"{run}/maps/{name}")
     cleaned = clean_tables(db, maps)
-    for name in RECORD_TABLES:
-        storage.write_table(cleaned[name], f"{run}/{name}")
-    written = {name: spark.read.parquet(f"{run}/{name}") for name in RECORD_TABLES}
+    for name, df in cleaned.items():
+        storage.write_table(df, f"{run}/{name}")
+    written = {name: spark.read.parquet(f"{run}/{name}") for name in cleaned}
     storage.write_table(integrity.validate_integrity(written), f"{run}/integrity")
     storage.write_marker(
         spark,
         run,
-        {"committed_at": datetime.now(timezone.utc).isoformat(), "tables": list(RECORD_TABLES)},
+        {"committed_at": datetime.now(timezone.utc).isoformat(), "tables": list(cleaned)},
     )
     return run
 
@@ -105,7 +113,8 @@ def read_cleaned(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     run = storage.latest_committed_run(spark, out_dir)
     if run is None:
         raise FileNotFoundError(f"no published cleaning run under {out_dir}")
-    return {name: spark.read.parquet(f"{run}/{name}") for name in RECORD_TABLES}
+    tables = storage.read_marker(spark, run)["tables"]
+    return {name: spark.read.parquet(f"{run}/{name}") for name in tables}
 
 
 def table_counts(tables: dict[str, DataFrame], count_col: str) -> DataFrame:
@@ -201,7 +210,8 @@ def deduplicate_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, ("students", "student_clubs"))
-    return cleaning.deduplicate_memberships(t["student_clubs"], cleaning.student_survivors(t["students"]))
+    memberships = t["student_clubs"].select("student_id", "club_id")
+    return cleaning.deduplicate_memberships(memberships, cleaning.student_survivors(t["students"]))
 
 
 def validate_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

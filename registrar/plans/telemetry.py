@@ -32,5 +32,10 @@ def active_requests_report(
     )
 
 
+def statement_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("active_requests", "sql_texts"))
+    return telemetry.statement_load_report(t["active_requests"], t["sql_texts"])
+
+
 def top_waits_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.top_waits_report(read_table(spark, data_dir, "wait_stats"))

@@ -191,6 +191,9 @@ TABLES: dict[str, StructType] = {
 # The university record tables, parents before children.
 RECORD_TABLES = ("departments", "professors", "students", "courses", "enrollments")
 
+# All tables of the university database, clubs and memberships included.
+UNIVERSITY_TABLES = (*RECORD_TABLES, "clubs", "student_clubs")
+
 # Primary key (first column) of each record table.
 PRIMARY_KEYS = {
     "departments": "department_id",

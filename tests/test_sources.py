@@ -17,11 +17,11 @@ from conftest import data_dir, rows_of
 from registrar import schemas
 from registrar.operators import requests as rq
 from registrar.plans.loading import run_raw_load
-from registrar.schemas import RECORD_TABLES, TABLES
+from registrar.schemas import RECORD_TABLES, TABLES, UNIVERSITY_TABLES
 from registrar.sources import csv_tables, storage
 from registrar.sources.catalog import create_tables, drop_tables, run_select
 from registrar.sources.tables import SchemaMismatch, bind_by_position, read_tables
-from registrar.sources.vocabulary import load_vocabulary
+from registrar.sources.vocabulary import load_vocabulary, write_vocabulary
 from registrar.streaming import enrollment_stream as es
 
 
@@ -96,9 +96,9 @@ def test_raw_load_publishes_all_or_nothing(spark, tmp_path):
 
 def test_catalog_create_drop_and_select(spark, tmp_path):
     created = create_tables(spark, "records_test", location=str(tmp_path / "wh"))
-    assert len(created) == len(RECORD_TABLES)
+    assert len(created) == len(UNIVERSITY_TABLES)
     dropped = {r.table_name: r.dropped for r in drop_tables(spark, "records_test").collect()}
-    assert dropped == {name: True for name in RECORD_TABLES}
+    assert dropped == {name: True for name in UNIVERSITY_TABLES}
     assert not spark.catalog.tableExists("records_test.students")
     enrollments = spark.createDataFrame([(1, 1, 1, 1, Decimal("81.00"), "x"), (2, 1, 2, 1, Decimal("80.00"), "x")], schemas.ENROLLMENTS)
     out = run_select(spark, {"enrollments": enrollments}, "SELECT enrollment_id FROM enrollments WHERE grade > ?", [80])
@@ -116,6 +116,25 @@ def test_vocabulary_flattens_objects(spark, tmp_path):
     assert ("department", "Art", "Art") in rows and len(rows) == 7
 
 
+def test_vocabulary_reads_every_object(spark, tmp_path):
+    """Made-up catalogues: an object per line, several indented ones, and braces inside a name."""
+    courses = spark.createDataFrame([("Math", "Algebra"), ("Math", "Sets } {"), ("Art", "Drawing")], "d string, c string")
+    clubs = spark.createDataFrame([("Chess",), ("Choir",)], "club_name string")
+    write_vocabulary(courses.toDF("department_name", "course_name"), clubs, str(tmp_path / "lines"))
+    objects = [{"departments_courses": {"Math": ["Algebra", "Sets } {"]}}, {"departments_courses": {"Art": ["Drawing"]}},
+               {"club_names": ["Chess", "Choir"]}]
+    mixed = tmp_path / "mixed [1] + x"
+    mixed.mkdir()
+    (mixed / "a b%20.json").write_text("\n".join(json.dumps(o, indent=1) for o in objects[:2]))
+    (mixed / "b.json").write_text(json.dumps(objects[2]) + "\n\n")
+    expected = rows_of(load_vocabulary(spark, str(tmp_path / "lines")))
+    assert len(expected) == 7
+    assert rows_of(load_vocabulary(spark, storage.literal_path(str(mixed)))) == expected
+    (tmp_path / "broken.json").write_text('{"club_names": ["Chess"]}\n{"club_names": [')
+    with pytest.raises(Exception):
+        load_vocabulary(spark, str(tmp_path / "broken.json")).collect()
+
+
 def _stage_request_files(spark, folder, target):
     requests = read_tables(spark, data_dir(folder), ["enrollment_requests"])["enrollment_requests"]
     ids = sorted(r[0] for r in requests.select("request_id").distinct().collect())

@@ -3,10 +3,14 @@ plain-Python UTF-16 cut for the running statement."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, duck, rows_of, sql_rows
 from registrar import schemas
+from registrar.functions.text import statement_shape
 from registrar.operators import telemetry
 from registrar.plans import telemetry as telemetry_jobs
 from registrar.sources.tables import read_tables
@@ -98,3 +102,59 @@ def test_top_waits_excludes_only_leading_sleep(spark):
     waits = spark.createDataFrame(rows, schemas.WAIT_STATS)
     out = telemetry.top_waits_report(waits).collect()
     assert [(r.wait_type, r.resource_wait_ms) for r in out] == [("X_SLEEP", 50)]
+
+
+def python_shape(text):
+    """A statement's shape, read one character after the other."""
+    out, i = [], 0
+    while i < len(text):
+        before = text[i - 1] if i else " "
+        prefix = text[i : i + 2] == "N'" and not (before.isalnum() or before == "_")
+        if text[i] == "'" or prefix:
+            i += 2 if prefix else 1
+            while i < len(text) and (text[i] != "'" or text[i + 1 : i + 2] == "'"):
+                i += 2 if text[i] == "'" else 1
+            i += 1
+            out.append("?")
+        elif text[i : i + 2] == "--":
+            while i < len(text) and text[i] != "\n":
+                i += 1
+            out.append(" ")
+        else:
+            out.append(text[i])
+            i += 1
+    numbers = re.sub(r"(?<!\w)[0-9]+(?!\w)", "?", "".join(out))
+    return re.sub(r"\?( ?, ?\?)+", "?", " ".join(numbers.split()))
+
+
+SHAPES = [
+    ("SELECT a FROM t1 WHERE b IN (1, 22) AND c = N'x' -- hi", "SELECT a FROM t1 WHERE b IN (?) AND c = ?"),
+    ("a -- it's\r\n= 'no -- comment' + '''' -- 'x\n, 1", "a = ? + ?"),
+    ("IN'a' , 'b' n2 _3 4e 5.6 -7 --", "IN? n2 _3 4e ?.? -?"),
+    ("x = 'open '' -- \n 1", "x = ?"),
+    ("(" + ", ".join(f"'{i}''{i}'" for i in range(20000)) + ")", "(?)"),
+    ("", ""),
+]
+
+
+def test_statement_shapes(spark):
+    """Made-up statements: quotes inside comments, comments inside strings, very long lists."""
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(SHAPES)], "i int, text string")
+    found = dict(df.select("i", statement_shape(F.col("text"))).collect())
+    assert found == {i: shape for i, (_, shape) in enumerate(SHAPES)}
+    assert [python_shape(text) for text, _ in SHAPES] == [shape for _, shape in SHAPES]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_statement_load_equals_python(spark, folder):
+    t = read_tables(spark, data_dir(folder), ["active_requests", "sql_texts"])
+    texts = dict(t["sql_texts"].collect())
+    expected = {}
+    for r in t["active_requests"].collect():
+        cut = _python_cut(texts.get(r.sql_handle), r.statement_start_offset, r.statement_end_offset)
+        if cut is not None:
+            n, cpu, elapsed, longest = expected.get(shape := python_shape(cut), (0, 0, 0, 0))
+            longest = max(longest, r.total_elapsed_time)
+            expected[shape] = (n + 1, cpu + r.cpu_time, elapsed + r.total_elapsed_time, longest)
+    found = {r[0]: r[1:] for r in telemetry_jobs.statement_load_report(spark, data_dir(folder)).collect()}
+    assert found and found == expected
