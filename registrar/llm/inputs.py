@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -43,6 +44,27 @@ def to_batches(
         yield pa.record_batch(columns, schema=schema)
 
 
+# What tasks hold at once: rows sent to Python together, and shuffled bytes, which
+# take several times their size once they are in a hash table.
+SMALL_TASKS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Use other session settings for what runs inside."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def save(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the folder that all executors share, and read it from there.
 
@@ -50,5 +72,6 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     so it joins small tables by broadcast and others by a shuffle.
     """
     folder = fresh_dir(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(folder)
+    with settings(df.sparkSession, SMALL_TASKS):
+        df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

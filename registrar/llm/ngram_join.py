@@ -199,11 +199,11 @@ def search_groups(texts: DataFrame, routes: DataFrame, width: int, per_cent: int
         high, low = zip(*links) if links else ((), ())
         return pa.table({"node": pa.array(high, pa.int64()), "other": pa.array(low, pa.int64())})
 
-    return (
-        routes.join(texts, "node")
-        .groupBy("group", "part", "turn")
-        .applyInArrow(run, "node long, other long")
-    )
+    # Small groups can take long, so they are dealt out by number and not by size.
+    place = ["group", "part", "turn"]
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = save(routes, "routes").join(texts, "node").repartition(tasks, *place)
+    return sent.groupBy(*place).applyInArrow(run, "node long, other long")
 
 
 def shared_shingles(looked_up: DataFrame) -> DataFrame:
