@@ -302,6 +302,40 @@ def student_transcript(
     )
 
 
+def student_credits(students: DataFrame, courses: DataFrame, enrollments: DataFrame, pass_mark: int = 50) -> DataFrame:
+    """Credits each student has earned and still has open, and the mean grade weighted by credits.
+
+    A course is passed with a grade of at least ``pass_mark`` in any semester,
+    and open if it isn't passed and some enrollment in it has no grade yet. Each
+    counts once, but every graded enrollment counts in the mean. Enrollments in
+    unknown courses, or in courses without credits, play no part.
+    """
+    taken = enrollments.groupBy("student_id", "course_id").agg(
+        F.coalesce(F.max("grade") >= pass_mark, F.lit(False)).alias("passed"),
+        F.count("grade").alias("graded"),
+        F.count_if(F.col("grade").isNull()).alias("ungraded"),
+        F.coalesce(F.sum((F.col("grade") * 100).cast("long")), F.lit(0)).alias("hundredths"),
+    )
+    credits = courses.where(F.col("credits").isNotNull()).select("course_id", F.col("credits").cast("long").alias("credits"))
+    per_student = (
+        taken.join(credits, "course_id")
+        .groupBy("student_id")
+        .agg(
+            F.sum(F.when(F.col("passed"), F.col("credits"))).alias("earned"),
+            F.sum(F.when(~F.col("passed") & (F.col("ungraded") > 0), F.col("credits"))).alias("open"),
+            F.sum(F.col("credits") * F.col("hundredths")).alias("weighted"),
+            F.sum(F.col("credits") * F.col("graded")).alias("weights"),
+        )
+    )
+    return students.join(per_student, "student_id", "left").select(
+        "student_id",
+        F.col("name").alias("student_name"),
+        F.coalesce("earned", F.lit(0)).alias("credits_earned"),
+        F.coalesce("open", F.lit(0)).alias("credits_open"),
+        F.when(F.col("weights") > 0, F.col("weighted") / (F.col("weights") * 100)).alias("weighted_mean"),
+    )
+
+
 def high_grades(enrollments: DataFrame, above: float = 80) -> DataFrame:
     """Enrollment rows graded strictly above ``above``; NULL grades drop out."""
     return enrollments.where(F.col("grade") > F.lit(above).cast("decimal(5,2)"))

@@ -16,12 +16,14 @@ a new folder.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.operators import cleaning, integrity, reports
-from registrar.schemas import RECORD_TABLES
+from registrar.operators import change_log, cleaning, integrity, reports
+from registrar.operators.profile import profile_tables
+from registrar.schemas import PRIMARY_KEYS, RECORD_TABLES, UNIVERSITY_TABLES
 from registrar.session import fresh_dir, materialize
 from registrar.sources import storage
 from registrar.sources.tables import read_table, read_tables
@@ -252,6 +254,32 @@ def cleaned_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_courses(c["departments"], c["courses"], c["enrollments"])
 
 
+def student_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits earned and open per student, on the cleaned tables."""
+    db = read_tables(spark, data_dir, RECORD_TABLES)
+    c = clean_tables(db, with_emails=False)
+    return reports.student_credits(c["students"], c["courses"], c["enrollments"])
+
+
+def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that cleaning changes and every row it merges, over the record tables."""
+    raw = _raw(spark, data_dir)
+    maps = survivor_maps(raw, keep=True)
+    cleaned = clean_tables(raw, maps)
+    cleaned["enrollments"] = materialize(cleaned["enrollments"])
+    survivors = maps | {"enrollments": change_log.enrollment_survivors(raw["enrollments"], cleaned["enrollments"], maps)}
+    changes = [
+        change_log.table_changes(name, raw[name], cleaned[name], PRIMARY_KEYS[name], survivors.get(name))
+        for name in RECORD_TABLES
+    ]
+    return reduce(DataFrame.unionByName, changes)
+
+
+def profile_university_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the seven stored tables described."""
+    return profile_tables(read_tables(spark, data_dir, UNIVERSITY_TABLES))
+
+
 REPORTS = ("department_stats", "student_ranking", "credit_pivot", "top_courses")
 
 
