@@ -205,7 +205,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
             ranked = ranked.union(rank_documents(docs, chosen, k))
     order = [F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("copy")]
     ranked = ranked.withColumn("copy", F.monotonically_increasing_id())
-    best = top_k_per_group(ranked, ["item_id"], order, k, "rank", F.col("copy"), salt_buckets=16)
+    best = top_k_per_group(ranked, ["item_id"], order, k, "rank")
     return best.select("item_id", "rank", "doc_id", "score")
 
 
