@@ -18,11 +18,3 @@ def uniform(seed: int, tag: str, *keys: Column) -> Column:
     """A uniform double in [0, 1) determined by (seed, tag, keys)."""
     hashed = F.xxhash64(F.lit(int(seed)), F.lit(tag), *keys)
     return F.pmod(hashed, F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA))
-
-
-def uniform_int(seed: int, tag: str, low: int | Column, high: int | Column, *keys: Column) -> Column:
-    """A uniform integer in [low, high] determined by (seed, tag, keys)."""
-    low_c = low if isinstance(low, Column) else F.lit(low)
-    high_c = high if isinstance(high, Column) else F.lit(high)
-    span = (high_c - low_c + F.lit(1)).cast("double")
-    return (low_c + F.floor(uniform(seed, tag, *keys) * span)).cast("long")

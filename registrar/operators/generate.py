@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from registrar.functions.keyed_random import uniform
 from registrar.functions.text import normalize_name
-from registrar.operators.numbering import dense_number, top_k_per_group
+from registrar.operators.numbering import dense_number, range_bucket, top_k_per_group
 
 DEFAULT_LABEL = "registrar export"
 _BUCKET = 1 << 20
+_DRAW_BUCKETS = 1 << 10
 
 
 def numbered(df: DataFrame, value_col: str, index_col: str = "idx") -> DataFrame:
@@ -38,7 +39,7 @@ def numbered(df: DataFrame, value_col: str, index_col: str = "idx") -> DataFrame
 def numbered_ids(df: DataFrame, id_col: str, index_col: str = "idx") -> DataFrame:
     """Distinct ids numbered 0..N-1 in id order."""
     ids = df.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    return dense_number(ids, [F.col(id_col)], F.floor(F.col(id_col) / F.lit(_BUCKET)), index_col, start=0)
+    return dense_number(ids, [F.col(id_col)], range_bucket(df, id_col), index_col, start=0)
 
 
 def _count(df: DataFrame) -> Column:
@@ -85,8 +86,9 @@ def gen_departments(
     Ids 1..n with no gap, no head yet.
     """
     vocab = names.select("name").where(F.col("name").isNotNull()).distinct()
-    drawn = vocab.withColumn("_u", uniform(seed, "department", F.col("name"))).orderBy("_u", "name").limit(n)
-    return dense_number(drawn, [F.col("_u"), F.col("name")], F.lit(0), "department_id").select(
+    drawn = vocab.withColumn("_u", uniform(seed, "department", F.col("name")))
+    ranked = dense_number(drawn, [F.col("_u"), F.col("name")], F.floor(F.col("_u") * _DRAW_BUCKETS), "department_id")
+    return ranked.where(F.col("department_id") <= n).select(
         "department_id",
         "name",
         F.lit(None).cast("long").alias("head_of_department"),
@@ -114,9 +116,7 @@ def gen_courses(
         .join(departments.select("department_id"), "department_id", "left_semi")
         .withColumn("_u", uniform(seed, "course", F.col("department_id"), F.col("course_name")))
     )
-    drawn = top_k_per_group(
-        offered, ["department_id"], [F.col("_u"), F.col("course_name")], k, "_rank", salt=F.col("course_name")
-    )
+    drawn = top_k_per_group(offered, ["department_id"], [F.col("_u"), F.col("course_name")], k, "_rank")
     numbered_courses = dense_number(
         drawn, [F.col("department_id"), F.col("_rank")], F.col("department_id"), "course_id"
     )
@@ -276,8 +276,9 @@ def gen_clubs(
     starting with a capital and ending with a full stop.
     """
     vocab = club_names.select("club_name").where(F.col("club_name").isNotNull()).distinct()
-    drawn = vocab.withColumn("_u", uniform(seed, "club", F.col("club_name"))).orderBy("_u", "club_name").limit(n)
-    clubs = dense_number(drawn, [F.col("_u"), F.col("club_name")], F.lit(0), "club_id").drop("_u")
+    drawn = vocab.withColumn("_u", uniform(seed, "club", F.col("club_name")))
+    ranked = dense_number(drawn, [F.col("_u"), F.col("club_name")], F.floor(F.col("_u") * _DRAW_BUCKETS), "club_id")
+    clubs = ranked.where(F.col("club_id") <= n).drop("_u")
     length = F.floor(uniform(seed, "club:length", F.col("club_id")) * 9).cast("int") + 6
     positions = clubs.select("club_id", F.explode(F.sequence(F.lit(1), length)).alias("pos"))
     vocab_words = numbered(words, "word")

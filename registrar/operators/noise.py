@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from registrar.functions.keyed_random import uniform
 from registrar.functions.text import WHITE_SPACE_RUN, simple_lower, simple_upper
 from registrar.operators.generate import exact_count_for
-from registrar.operators.numbering import dense_number
+from registrar.operators.numbering import dense_number, range_bucket
 
 _BUCKETS = 1 << 20
 
@@ -21,6 +21,8 @@ def mark_sample(df: DataFrame, key: str, frac: float, seed: int, tag: str = "sam
     global numbering, so the pick is the same for any partitioning or order
     of the input and every row is equally likely to be picked.
     """
+    if frac >= 1:
+        return df.withColumn("_picked", F.lit(True))
     n = df.agg(F.count(F.lit(1))).scalar()
     wanted = exact_count_for(frac, n)
     drawn = df.withColumn("_u", uniform(seed, tag, F.col(key)))
@@ -77,7 +79,7 @@ def inject_emails(
     """
     marked = mark_sample(df, key, frac, seed, "email")
     positioned = dense_number(
-        marked, [F.col(key)], F.floor(F.col(key) / F.lit(_BUCKETS)), "_position", start=0
+        marked, [F.col(key)], range_bucket(df, key), "_position", start=0
     )
     cleaned = F.replace(simple_lower(_strip(F.col(name_col))), F.lit(" "), F.lit("."))
     local = F.when(F.coalesce(cleaned, F.lit("")) == "", F.concat(F.lit(blank_prefix), F.col("_position").cast("string"))).otherwise(cleaned)

@@ -6,10 +6,10 @@ These helpers keep the heavy work partitioned:
 * ``dense_number`` numbers rows 1..N in a total order. Rows are bucketed on a
   monotone prefix of the order; only the per-bucket counts (one row per
   bucket) are ordered globally, and each bucket is numbered on its own.
-* ``top_k_per_group`` keeps the first k rows of every group. Rows are spread
-  over salted sub-groups, each sub-group keeps its own first k, and the final
-  pick looks at no more than ``salt_buckets * k`` rows per group, so a group
-  holding a large share of the rows never lands in one task whole.
+* ``range_bucket`` finds such a bucket from the values that are there, for ids
+  with large gaps.
+* ``top_k_per_group`` keeps the first k rows of every group; tasks cut their own
+  rows first, so a group holding a large share of the rows is never moved whole.
 * ``dense_rank_by_value`` ranks the *distinct* values of each group, spread
   over value-range buckets, and joins the rank back, so no window sorts a
   whole large group.
@@ -53,29 +53,39 @@ def dense_number(
     )
 
 
+def range_bucket(df: DataFrame, key: str, rows: int = 1 << 20) -> Column:
+    """A bucket for ``dense_number`` that spreads rows evenly, however sparse the values of ``key``.
+
+    The borders are approximate quantiles of the number ``key``, so each bucket
+    holds about ``rows`` rows, or a 256th of all if that is more. Reads ``key`` of
+    all rows twice.
+    """
+    parts = min(-(-df.count() // rows), 256)
+    if parts <= 1:
+        return F.lit(0)
+    borders = sorted(set(df.approxQuantile(key, [i / parts for i in range(1, parts)], 0.1 / parts)))
+    value = F.col(key).cast("double")
+
+    def search(low: int, high: int) -> Column:
+        """The number of borders up to the value, which lies between ``low`` and ``high``."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value >= borders[middle], search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(borders))
+
+
 def top_k_per_group(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_by: Sequence[Column],
-    k: int,
-    rank_col: str,
-    salt: Column,
-    salt_buckets: int = 64,
+    df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column], k: int, rank_col: str
 ) -> DataFrame:
     """Keep the first ``k`` rows of each group (total order ``order_by``).
 
-    ``rank_col`` gets the 1-based position inside the group. ``salt`` is any
-    deterministic per-row value used to spread a group over sub-groups.
+    ``rank_col`` gets the 1-based position inside the group. Spark cuts every
+    group to ``k`` rows in each task before it shuffles them.
     """
-    salted = df.withColumn("_tk_salt", F.pmod(F.xxhash64(salt), F.lit(salt_buckets)))
-    local = Window.partitionBy(*group_cols, "_tk_salt").orderBy(*order_by)
-    candidates = (
-        salted.withColumn("_tk_local", F.row_number().over(local))
-        .where(F.col("_tk_local") <= k)
-        .drop("_tk_local", "_tk_salt")
-    )
-    final = Window.partitionBy(*group_cols).orderBy(*order_by)
-    return candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+    order = Window.partitionBy(*group_cols).orderBy(*order_by)
+    return df.withColumn(rank_col, F.row_number().over(order)).where(F.col(rank_col) <= k)
 
 
 def dense_rank_by_value(

@@ -29,7 +29,7 @@ When all request ids of a batch fall into one chunk the carry-in is empty
 and its stages are left out of the plan.
 
 Numbering: new enrollment ids and audit ids are global running numbers; they
-are assigned with ``dense_number`` (bucketed on request id ranges) instead of
+are assigned with ``dense_number`` (bucketed on ranges of request ids) instead of
 a window over the whole table.
 """
 
@@ -41,7 +41,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.operators.numbering import dense_number
+from registrar.operators.numbering import dense_number, range_bucket
 from registrar.session import materialize
 
 TRIPLE = ["student_id", "course_id", "semester"]
@@ -263,7 +263,7 @@ def _new_ids(resolved: DataFrame, next_id: Column) -> DataFrame:
     return dense_number(
         adds,
         [F.col("request_id")],
-        F.floor(F.col("request_id") / F.lit(DEFAULT_CHUNK)),
+        range_bucket(adds, "request_id"),
         "new_id",
         start=next_id,
     )
@@ -437,7 +437,7 @@ def number_audit(events: DataFrame, first_audit_id: int | Column = 1) -> DataFra
     numbered = dense_number(
         events,
         [F.col("request_id"), F.col("enrollment_id")],
-        F.floor(F.col("request_id") / F.lit(DEFAULT_CHUNK)),
+        range_bucket(events, "request_id"),
         "audit_id",
         start=start,
     )

@@ -168,6 +168,18 @@ def test_deduplicate_students_and_enrollments(spark):
     assert merged == [(100, 1, 10, 1, None), (102, 1, 10, 2, None), (103, 99, 10, 1, None)]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_professor_survivors_equal_python(spark, folder):
+    rows = read_tables(spark, data_dir(folder), ["professors"])["professors"].collect()
+    lowest = {}
+    keys = {r.professor_id: (name.lower(), r.department_id) for r in rows if (name := python_normalize(r.name))}
+    for professor_id, key in keys.items():
+        lowest[key] = min(professor_id, lowest.get(key, professor_id))
+    expected = {r.professor_id: lowest[keys[r.professor_id]] if r.professor_id in keys else r.professor_id for r in rows}
+    found = dict(cleaning_jobs.deduplicate_professors(spark, data_dir(folder)).collect())
+    assert found == expected and any(a != b for a, b in found.items())
+
+
 CHECKS = [
     ("harmonize_credits", cleaning_jobs.harmonize_credits, cleaning.HARMONIZE_CREDITS_SQL),
     ("validate_integrity", cleaning_jobs.validate_integrity, integrity.VALIDATE_INTEGRITY_SQL),

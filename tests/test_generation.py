@@ -4,6 +4,7 @@ standard errors, and the same rows under any partitioning."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from registrar.operators import generate as gen
 from registrar.operators import noise
+from registrar.operators.numbering import dense_number, range_bucket
 from registrar.plans import generation as jobs
 from registrar.sources.tables import read_tables
 
@@ -99,3 +101,51 @@ def test_generated_tables_follow_their_laws(spark):
     memberships = jobs.gen_student_clubs(spark, path).collect()
     assert len({(r.student_id, r.club_id) for r in memberships}) == len(memberships) <= 70
     assert all(1 <= r.club_id <= 15 for r in memberships)
+
+
+def test_generated_professors_and_clubs(spark):
+    path = data_dir("sf0.01")
+    t = read_tables(spark, path, ["departments", "students", "courses", "clubs"])
+    given, family = gen.name_vocabulary(t["students"])
+    words = {r.word for side in (given, family) for r in side.collect()}
+    professors = gen.gen_professors(spark, t["departments"], given, family, 3000, seed=4, label="x").collect()
+    assert sorted(r.professor_id for r in professors) == list(range(1, 3001))
+    assert all(set(r.name.split(" ")) <= words and (r.email, r.student_fullname) == (None, "x") for r in professors)
+    share = 1 / t["departments"].count()
+    uses = Counter(r.department_id for r in professors)
+    assert uses.keys() == {r.department_id for r in t["departments"].collect()}
+    assert all(abs(n / 3000 - share) <= 4 * math.sqrt(share * (1 - share) / 3000) for n in uses.values())
+
+    vocabulary = t["courses"].select(F.explode(F.split("course_name", " ")).alias("word")).where("word <> ''")
+    known = {r.word.lower() for r in vocabulary.collect()}
+    names = {r.club_name for r in t["clubs"].collect()}
+    clubs = gen.gen_clubs(t["clubs"].repartition(5), vocabulary, 15, seed=4).collect()
+    assert sorted(r.club_id for r in clubs) == list(range(1, 16))
+    assert len({r.club_name for r in clubs} & names) == 15
+    for r in clubs:
+        found = r.description.removesuffix(".").lower().split(" ")
+        assert 6 <= len(found) <= 14 and set(found) <= known and r.description[-1] == "."
+    assert _rows(gen.gen_clubs(t["clubs"].coalesce(1), vocabulary, 15, seed=4)) == sorted(map(tuple, clubs))
+
+
+def test_injected_addresses_come_from_names(spark):
+    students = read_tables(spark, data_dir("odd"), ["students"])["students"]
+    ids = sorted(r.student_id for r in students.collect())
+    names = {r.student_id: r.name for r in students.collect()}
+    found = noise.inject_emails(students, "student_id", frac=1.0, seed=2).collect()
+    assert len(found) == len(ids)
+    for r in found:
+        local = r.email.replace("@", "").removesuffix("uni.example")
+        name = (names[r.student_id] or "").strip()
+        expected = name.replace(" ", ".") if name else f"student{ids.index(r.student_id)}"
+        assert local == expected or local.lower() == expected.lower() or not expected.isascii()
+
+
+def test_ranges_of_sparse_ids_hold_similar_numbers(spark):
+    """Ids in two far clusters: buckets of a fixed width would be nearly all empty or one."""
+    ids = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.col("id") * 10**12).alias("id"))
+    placed = ids.withColumn("bucket", range_bucket(ids, "id", rows=300))
+    sizes = [r["count"] for r in placed.groupBy("bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 2 * min(sizes)
+    numbered = dense_number(ids, [F.col("id")], range_bucket(ids, "id", rows=300), "n").orderBy("id").collect()
+    assert [r.n for r in numbered] == list(range(1, 3001))

@@ -4,6 +4,7 @@ stored tables and on small hand-built bursts, including chunked scans."""
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from conftest import data_dir
 from registrar import schemas
 from registrar.operators import requests as rq
 from registrar.operators.history import version_history
+from registrar.plans import requests as request_jobs
 from registrar.sources.tables import read_tables
 from replay import replay
 
@@ -82,6 +84,15 @@ def test_history_equals_replay(spark, folder, chunk):
     assert open_versions == final
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outcome_summary_counts_the_replay(spark, folder):
+    inputs = _inputs(spark, folder)
+    ops = {r.request_id: r.op and r.op.strip(" ").upper() for r in inputs[1].collect()}
+    expected = Counter((ops[rid], accepted, reason) for rid, accepted, reason, _ in _reference(*inputs)[0])
+    found = request_jobs.request_outcome_summary(spark, data_dir(folder)).collect()
+    assert {r[:3]: r[3] for r in found} == expected and len(found) == len(expected)
+
+
 @pytest.mark.parametrize("op", ["ADD", "REMOVE", "UPDATE"])
 def test_single_operation_batches(spark, op):
     state, requests, students, courses = _inputs(spark, "sf0.001")
