@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from heapq import merge
 from itertools import groupby
 
@@ -38,6 +38,8 @@ from registrar.llm.inputs import draw, read, save
 PART = 256
 SAMPLE = 5000
 COMMON = 100_000
+MARKS = 1 << 26
+BUCKET = 1 << 15  # bits in one of Spark's bitmaps
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
@@ -214,6 +216,37 @@ def shared_shingles(looked_up: DataFrame) -> DataFrame:
     return save(shared.where(F.col("group") < F.col("last")).drop("last"), "shared-shingles")
 
 
+MARKED = pa.schema([("node", pa.int64()), ("shingle", pa.int64())])
+
+
+def marked_shingles(sketches: DataFrame, shared: DataFrame) -> DataFrame:
+    """(node, shingle) for every looked-up shingle in ``shared``, and some that are not.
+
+    One of MARKS bits is set for each shared shingle. Most shingles occur in one
+    text only and so never leave the task that reads them; the more bits are
+    set, the more do, and a join tells them apart.
+    """
+    slot = F.pmod("of", F.lit(MARKS)) + 1
+    parts = shared.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    marks = np.zeros((MARKS // BUCKET, BUCKET // 8), np.uint8)
+    for bucket, bits in parts.toLocalIterator():
+        marks[bucket - 1] = np.frombuffer(bits, np.uint8)
+    shared_marks = sketches.sparkSession.sparkContext.broadcast(marks.reshape(-1))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared_marks.value
+        for batch in batches:
+            shingle = batch["rare"].flatten().to_numpy()
+            node = np.repeat(batch["node"].to_numpy(), batch["rare"].value_lengths().to_numpy())
+            slot = shingle % MARKS
+            marked = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+            yield pa.record_batch([pa.array(node[marked]), pa.array(shingle[marked])], schema=MARKED)
+
+    return sketches.where("node IS NOT NULL").select("node", "rare").mapInArrow(run, "node long, shingle long")
+
+
 def search_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes that share enough rare shingles with others, and the search groups they belong to.
 
@@ -229,7 +262,7 @@ def search_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     looked_up = sketches.select("node", F.explode("rare").alias("shingle"))
     shared = shared_shingles(looked_up).select("of", "uses")
-    found = looked_up.join(shared, F.col("shingle") == F.col("of")).drop("of")
+    found = marked_shingles(sketches, shared).join(shared, F.col("shingle") == F.col("of")).drop("of")
     # Every copy of a text has counted its shingles once more.
     enough = F.col("count") >= F.col("least") * F.col("copies")
     chosen = save(
