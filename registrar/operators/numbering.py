@@ -62,7 +62,8 @@ def range_bucket(df: DataFrame, key: str, rows: int = 1 << 20) -> Column:
     """
     parts = min(-(-df.count() // rows), 256)
     if parts <= 1:
-        return F.lit(0)
+        # Always 0, but no constant: joining on one would give a nested-loop join.
+        return F.coalesce(F.pmod(F.col(key), F.lit(1)), F.lit(0))
     borders = sorted(set(df.approxQuantile(key, [i / parts for i in range(1, parts)], 0.1 / parts)))
     value = F.col(key).cast("double")
 
