@@ -51,6 +51,8 @@ SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+DROP_SHUFFLED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -69,9 +71,10 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the folder that all executors share, and read it from there.
 
     What follows is not tied to the steps before, and Spark knows the true size,
-    so it joins small tables by broadcast and others by a shuffle.
+    so it joins small tables by broadcast and others by a shuffle. Shuffled
+    files are removed as soon as the table is written.
     """
     folder = fresh_dir(df.sparkSession, purpose)
-    with settings(df.sparkSession, SMALL_TASKS):
+    with settings(df.sparkSession, SMALL_TASKS | DROP_SHUFFLED):
         df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

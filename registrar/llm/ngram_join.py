@@ -216,15 +216,23 @@ def shared_shingles(looked_up: DataFrame) -> DataFrame:
     return save(shared.where(F.col("group") < F.col("last")).drop("last"), "shared-shingles")
 
 
-MARKED = pa.schema([("node", pa.int64()), ("shingle", pa.int64())])
+CANDIDATE = pa.schema(
+    [
+        ("node", pa.int64()),
+        ("key", pa.int64()),
+        ("least", pa.int32()),
+        ("shared", pa.list_(pa.int64())),
+    ]
+)
 
 
-def marked_shingles(sketches: DataFrame, shared: DataFrame) -> DataFrame:
-    """(node, shingle) for every looked-up shingle in ``shared``, and some that are not.
+def candidates(sketches: DataFrame, shared: DataFrame) -> DataFrame:
+    """Texts that may share enough rare shingles with others, with these shingles.
 
-    One of MARKS bits is set for each shared shingle. Most shingles occur in one
-    text only and so never leave the task that reads them; the more bits are
-    set, the more do, and a join tells them apart.
+    One of MARKS bits is set for each shingle in ``shared``, and a text's are
+    looked up there. Most shingles occur in one text only and so never leave
+    the task that reads them. Shingles may meet on a bit, so a few too many are
+    listed, the more the more bits are set, but none is missed.
     """
     slot = F.pmod("of", F.lit(MARKS)) + 1
     parts = shared.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
@@ -239,58 +247,44 @@ def marked_shingles(sketches: DataFrame, shared: DataFrame) -> DataFrame:
         bits = shared_marks.value
         for batch in batches:
             shingle = batch["rare"].flatten().to_numpy()
-            node = np.repeat(batch["node"].to_numpy(), batch["rare"].value_lengths().to_numpy())
+            row = np.repeat(np.arange(len(batch)), batch["rare"].value_lengths().to_numpy())
             slot = shingle % MARKS
             marked = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-            yield pa.record_batch([pa.array(node[marked]), pa.array(shingle[marked])], schema=MARKED)
+            counts = np.bincount(row[marked], minlength=len(batch))
+            enough = counts >= batch["expected"].to_numpy()
+            ends = np.concatenate([[0], np.cumsum(counts[enough])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, shingle[marked & enough[row]])
+            chosen = batch.filter(pa.array(enough))
+            columns = [chosen["node"], chosen["text_key"], chosen["expected"], lists]
+            yield pa.record_batch(columns, schema=CANDIDATE)
 
-    return sketches.where("node IS NOT NULL").select("node", "rare").mapInArrow(run, "node long, shingle long")
+    rows = sketches.where("node IS NOT NULL").select("node", "text_key", "expected", "rare")
+    return rows.mapInArrow(run, "node long, key long, least int, shared array<long>")
 
 
 def search_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes that share enough rare shingles with others, and the search groups they belong to.
+    """Nodes that may share enough rare shingles with others, and the search groups they belong to.
 
     The first result has a text's ``key`` per ``node``. A node that shares n
     of its rare shingles with any partner may leave out the n - 1 of them that
     are used most, and still meets the partner under one of the others.
     """
-    classes = save(
-        sketches.where("node IS NOT NULL")
-        .groupBy(F.col("node").alias("of"))
-        .agg(F.count("*").alias("copies"), F.max("expected").alias("least"), F.min("text_key").alias("key")),
-        "text-classes",
-    )
-    looked_up = sketches.select("node", F.explode("rare").alias("shingle"))
-    shared = shared_shingles(looked_up).select("of", "uses")
-    found = marked_shingles(sketches, shared).join(shared, F.col("shingle") == F.col("of")).drop("of")
-    # Every copy of a text has counted its shingles once more.
-    enough = F.col("count") >= F.col("least") * F.col("copies")
-    chosen = save(
-        save(found.groupBy("node").count(), "shared-counts")
-        .join(classes, F.col("node") == F.col("of"))
-        .where(enough)
-        .select("node", "key", "least"),
-        "candidates",
-    )
-    own = save(
-        sketches.withColumnRenamed("node", "of")
-        .join(chosen, (F.col("node") == F.col("of")) & (F.col("text_key") == F.col("key")))
-        .select("node", "least", "rare")
-        .dropDuplicates(["node"])
-        .select("node", "least", F.size("rare").alias("all"), F.explode("rare").alias("shingle")),
-        "candidate-shingles",
-    )
+    shared = shared_shingles(sketches.select("node", F.explode("rare").alias("shingle"))).select("of", "uses")
+    chosen = save(candidates(sketches, shared).dropDuplicates(["node"]), "candidates")
     order = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
     kept = (
-        own.join(shared, F.col("shingle") == F.col("of"))
+        chosen.select("node", "least", F.explode("shared").alias("shingle"))
+        .join(shared, F.col("shingle") == F.col("of"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") >= F.col("least"))
         .select("node", "shingle")
     )
     kept = save(kept, "search-shingles")
     groups = shared_shingles(kept).select("of", "group")
-    members = kept.join(groups, F.col("shingle") == F.col("of")).select("group", "node").distinct()
-    return chosen, save(members, "search-groups")
+    members = save(
+        kept.join(groups, F.col("shingle") == F.col("of")).select("group", "node").distinct(), "search-groups"
+    )
+    return chosen.select("node", "key").join(members.select("node").distinct(), "node", "left_semi"), members
 
 
 def find_links(docs: DataFrame, sketches: DataFrame, width: int, per_cent: int) -> DataFrame:
