@@ -280,6 +280,22 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mixed_rows(docs).columns == docs.columns
 
 
+def test_samples_keep_to_their_chances(spark):
+    """60 sources of the same lengths are as many draws of one sample."""
+    lengths = [1, 2, 5, 10, 20, 40, 40, 80, 100, 900] * 20
+    rows = [(s * 1000 + n, f"s{s}", "w " * words) for s in range(60) for n, words in enumerate(lengths)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mix(table, weights=(1,), share=0.9).select("size", "target", "chance", "taken").collect()
+    drawn = {n: [r for r in found if r.size == n] for n in set(lengths)}
+    assert all(abs(r.target - 0.9 * sum(lengths)) < 1e-6 for r in found)
+    assert all(r.chance == 1 and r.taken == 900 for r in drawn[900])
+    for length, rows in drawn.items():
+        share = sum(r.taken for r in rows) / length / len(rows)
+        assert abs(share - rows[0].chance) < 0.05, length
+    expected = sum(r.chance * r.size for r in found) / 60
+    assert abs(expected - 0.9 * sum(lengths)) < 1
+
+
 def test_shares_stop_at_the_ceiling(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     target = {r.source: r.target for r in mixing.share_out(sources, (5, 2, 1), 1.0, 3).collect()}
