@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators import change_log, cleaning, integrity, reports
+from registrar.operators.fair_grades import fair_course_grades as fair_grades
 from registrar.operators.profile import profile_tables
 from registrar.schemas import PRIMARY_KEYS, RECORD_TABLES, UNIVERSITY_TABLES
 from registrar.session import fresh_dir, materialize
@@ -261,6 +262,12 @@ def student_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.student_credits(c["students"], c["courses"], c["enrollments"])
 
 
+def fair_course_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses compared by the grade an average student would get, on the cleaned tables."""
+    c = clean_tables(_raw(spark, data_dir), with_emails=False)
+    return fair_grades(c["students"], c["courses"], c["enrollments"]).orderBy("course_id")
+
+
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that cleaning changes and every row it merges, over the record tables."""
     raw = _raw(spark, data_dir)
