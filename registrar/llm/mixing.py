@@ -128,7 +128,9 @@ def mix(
     is a source of its own. Rows that share an id share a random number.
     """
     row = F.struct(*(docs[name] for name in docs.columns))
-    sized = docs.select(row.alias("doc"), n_words(docs["text"]).alias("size"))
+    # Spark would count the words again for each use of the size if it were free to.
+    count_once = n_words.asNondeterministic()
+    sized = docs.select(row.alias("doc"), count_once(docs["text"]).alias("size"))
     slim = save(sized.select("doc.doc_id", "doc.source", "size"), "mix-sizes")
     lengths = save(
         slim.groupBy("source", length_class(F.col("size")).alias("length")).agg(F.sum("size").alias("words")),
