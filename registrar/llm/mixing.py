@@ -110,14 +110,19 @@ def share_out(sources: DataFrame, weights: Sequence[int], share: float, most: in
     )
 
 
-def mix(
-    docs: DataFrame,
-    weights: Sequence[int] = (5, 2, 1),
-    share: float = 1.0,
-    most: int = 3,
-    seed: int = 0,
-) -> DataFrame:
-    """How many words the mix takes of each document.
+def counted(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Columns ``keep`` of each row as struct ``doc``, its ``size`` and a hash ``tie`` of its text."""
+    # Spark would count the words again for each use of the size if it were free to.
+    count_once = n_words.asNondeterministic()
+    return docs.select(
+        F.struct(*(docs[name] for name in keep)).alias("doc"),
+        count_once(docs["text"]).alias("size"),
+        F.xxhash64(docs["text"]).alias("tie"),
+    )
+
+
+def mix(docs: DataFrame, **settings) -> DataFrame:
+    """How many words the mix takes of each document; ``settings`` as for ``mix_counted``.
 
     Uses ``doc_id``, ``text`` and ``source``. Returns the whole input row as
     struct ``doc`` beside ``size``, ``source_size``, ``target`` (its source's),
@@ -127,13 +132,25 @@ def mix(
     gives only the words still missing. Null texts have no words. A null source
     is a source of its own. Rows that share an id share a random number.
     """
-    row = F.struct(*(docs[name] for name in docs.columns))
-    # Spark would count the words again for each use of the size if it were free to.
-    count_once = n_words.asNondeterministic()
-    sized = docs.select(row.alias("doc"), count_once(docs["text"]).alias("size"))
-    slim = save(sized.select("doc.doc_id", "doc.source", "size"), "mix-sizes")
+    slim = save(counted(docs, ["doc_id", "source"]), "mix-sizes")
+    return mix_counted(counted(docs, docs.columns), slim, **settings)
+
+
+def mix_counted(
+    sized: DataFrame,
+    slim: DataFrame,
+    weights: Sequence[int] = (5, 2, 1),
+    share: float = 1.0,
+    most: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """The mix of rows ``sized`` that ``counted`` has made.
+
+    ``slim`` holds the same rows, stored, with no more than their ids and
+    sources; all decisions are taken on it. It may serve as ``sized`` too.
+    """
     lengths = save(
-        slim.groupBy("source", length_class(F.col("size")).alias("length")).agg(F.sum("size").alias("words")),
+        slim.groupBy("doc.source", length_class(F.col("size")).alias("length")).agg(F.sum("size").alias("words")),
         "mix-lengths",
     )
     sources = lengths.groupBy("source").agg(F.sum("words").alias("source_size"))
@@ -153,16 +170,16 @@ def mix(
         "mix-chances",
     )
 
-    def ranked(rows: DataFrame, doc_id: str, source: str) -> DataFrame:
-        in_class = F.col(source).eqNullSafe(F.col("of")) & (length_class(F.col("size")) == F.col("length"))
+    def ranked(rows: DataFrame) -> DataFrame:
+        in_class = F.col("doc.source").eqNullSafe(F.col("of")) & (length_class(F.col("size")) == F.col("length"))
         return (
             rows.join(chances, in_class)
             .drop("of", "length")
-            .withColumn("rank", pareto_rank(F.col(doc_id), F.col("chance"), seed))
+            .withColumn("rank", pareto_rank(F.col("doc.doc_id"), F.col("chance"), seed))
             .withColumn("bucket", F.floor(F.col("rank") * BUCKETS).cast("int"))
         )
 
-    counts = ranked(slim, "doc_id", "source").groupBy("source", "bucket").agg(F.sum("size").alias("words"))
+    counts = ranked(slim).groupBy("doc.source", "bucket").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ends = (
         counts.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
@@ -178,11 +195,11 @@ def mix(
         ),
         "mix-limits",
     )
-    placed = ranked(sized, "doc.doc_id", "doc.source").join(limits, F.col("doc.source").eqNullSafe(F.col("of")))
+    placed = ranked(sized).join(limits, F.col("doc.source").eqNullSafe(F.col("of")))
     whole = placed.where("bucket <> last").withColumn(
         "sample", F.when(F.col("bucket") < F.col("last"), F.col("size")).otherwise(0)
     )
-    order = Window.partitionBy("doc.source").orderBy("rank", "doc.doc_id", "size", F.xxhash64("doc.text"))
+    order = Window.partitionBy("doc.source").orderBy("rank", "doc.doc_id", "size", "tie")
     earlier = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     room = F.col("sampled") - F.col("before") - earlier
     ending = placed.where("bucket = last").withColumn(
@@ -208,5 +225,5 @@ def mixed_rows(docs: DataFrame, **settings) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix as large as the corpus takes of each document, the sources weighing 5, 2, 1."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix(docs).select("doc.doc_id", "size", "source_size", "target", "taken")
+    slim = save(counted(read(spark, data_dir, "documents"), ["doc_id", "source"]), "mix-sizes")
+    return mix_counted(slim, slim).select("doc.doc_id", "size", "source_size", "target", "taken")
