@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from registrar.operators import change_log, cleaning, integrity, reports
 from registrar.operators.fair_grades import fair_course_grades as fair_grades
 from registrar.operators.profile import profile_tables
+from registrar.operators.timetable import exam_timetable as exam_slots
 from registrar.schemas import PRIMARY_KEYS, RECORD_TABLES, UNIVERSITY_TABLES
 from registrar.session import fresh_dir, materialize
 from registrar.sources import storage
@@ -268,6 +269,11 @@ def fair_course_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return fair_grades(c["students"], c["courses"], c["enrollments"]).orderBy("course_id")
 
 
+def exam_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exam slot per course and semester so that nobody has two exams at once."""
+    return exam_slots(deduplicate_enrollments(spark, data_dir))
+
+
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that cleaning changes and every row it merges, over the record tables."""
     raw = _raw(spark, data_dir)
