@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from registrar.functions.text import name_key
 
+PARTS = 3  # of a name, each left out in turn
+
 
 def _variants(name: Column, dob: Column) -> Column:
-    """Codes of the name and of the name without any one of its characters.
+    """Codes of the name without any one of its parts.
 
-    Names that differ by one added, removed or replaced character have a
-    variant in common.
+    One added, removed or replaced character changes one part only. Parts are
+    cut by the length of the shorter name, so each name is also cut as the
+    longer one of a pair, with a character more in the part left out.
     """
-    shorter = F.transform(
-        F.sequence(F.lit(1), F.length(name)),
-        lambda i: F.xxhash64(dob, F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1))),
-    )
-    return F.array_distinct(F.array_append(shorter, F.xxhash64(dob, name)))
+
+    def without(part: int, more: int) -> Column:
+        length = F.length(name) - more
+        start, end = (F.floor(length * i / PARTS).cast("int") for i in (part, part + 1))
+        rest = F.concat_ws("\n", F.substr(name, F.lit(1), start), F.substr(name, end + more + 1))
+        return F.xxhash64(dob, length, F.lit(part), rest)
+
+    return F.array(*(without(part, more) for more in (0, 1) for part in range(PARTS)))
 
 
 def _keyed(people: DataFrame, id_col: str, side: str) -> DataFrame:

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 
 from conftest import data_dir
-from registrar.operators.matching import match_registrations
+from registrar.operators.matching import _keyed, match_registrations
 from registrar.operators.profile import profile_table
 from registrar.plans import cleaning as jobs
 from registrar.schemas import PRIMARY_KEYS, RECORD_TABLES, STUDENTS, UNIVERSITY_TABLES
@@ -125,3 +125,9 @@ def test_registrations_match_names_one_edit_apart(spark):
                 expected[i, j, int(a != b)] += 1
     assert Counter(tuple(r) for r in found) == expected
     assert {(j, e) for i, j, e in expected if i == 100} == {(0, 1), (1, 0), (2, 1)}
+
+
+def test_long_names_are_looked_up_as_often_as_short_ones(spark):
+    people = [(1, "Ada", date(2001, 2, 3)), (2, "x" * 300, date(2001, 2, 3))]
+    keyed = _keyed(spark.createDataFrame(people, "student_id long, name string, dob date"), "student_id", "old")
+    assert {r.student_id: r["count"] for r in keyed.groupBy("student_id").count().collect()} == {1: 6, 2: 6}
