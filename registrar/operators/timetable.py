@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from registrar.session import fresh_dir, materialize
 
-BLOCK = 1000  # courses of a semester placed in one step
+BLOCK = 10_000  # courses of a semester placed in one step, at most
+CLASHES = 2_000_000  # clashes of these courses, at most, unless one course alone has more
 
 
 def course_clashes(enrollments: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def _place(slots: Column, course: Column) -> Column:
     return F.concat(slots, F.array(_first_free(F.array_union(course["denied"], beside))))
 
 
-def exam_timetable(enrollments: DataFrame, block: int = BLOCK) -> DataFrame:
+def exam_timetable(enrollments: DataFrame, block: int = BLOCK, most_clashes: int = CLASHES) -> DataFrame:
     """The exam ``slot`` of each course with enrollments in a semester.
 
     Also gives its number of ``students`` and of ``clashes``. Rows without a
@@ -64,12 +65,14 @@ def exam_timetable(enrollments: DataFrame, block: int = BLOCK) -> DataFrame:
     sizes = rows.groupBy("semester", "course_id").agg(F.count("*").alias("students"))
     degrees = clashes.groupBy("semester", "course_id").agg(F.count("*").alias("clashes"))
     order = Window.partitionBy("semester").orderBy(F.desc("clashes"), "course_id")
-    turn = F.row_number().over(order) - 1
+    # A full block is worth block * most_clashes, by its courses or by their clashes.
+    worth = F.greatest(F.lit(most_clashes).cast("long"), F.col("clashes") * block)
+    before = F.coalesce(F.sum(worth).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     courses = materialize(
         sizes.join(degrees, ["semester", "course_id"], "left")
         .fillna(0, ["clashes"])
-        .withColumn("block", F.floor(turn / block).cast("int"))
-        .withColumn("seat", (turn % block + 1).cast("int"))
+        .withColumn("block", F.floor(before / (block * most_clashes)).cast("int"))
+        .withColumn("seat", F.row_number().over(Window.partitionBy("semester", "block").orderBy(F.desc("clashes"), "course_id")))
     )
     spots = courses.select("semester", "course_id", "block", "seat")
     others = courses.select(
@@ -86,8 +89,10 @@ def exam_timetable(enrollments: DataFrame, block: int = BLOCK) -> DataFrame:
     pairs.repartition("block", "semester").write.partitionBy("block").parquet(folder)
     earlier = enrollments.sparkSession.read.schema(pairs.schema).parquet(folder)
     placed = []
-    for number in range((courses.agg(F.max("block")).first()[0] or 0) + 1):
+    for number in sorted(row[0] for row in courses.select("block").distinct().collect()):
         placed.append(materialize(_place_block(spots, earlier, placed, number)))
+    if not placed:
+        return courses.withColumn("slot", F.lit(0)).select("semester", "course_id", "students", "clashes", "slot")
     slots = reduce(DataFrame.unionByName, placed)
     return courses.join(slots, ["semester", "course_id"]).select("semester", "course_id", "students", "clashes", "slot")
 

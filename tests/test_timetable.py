@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from registrar.operators import timetable
 from registrar.operators.timetable import exam_timetable
 
 SCHEMA = "semester int, student_id long, course_id long"
@@ -56,3 +57,22 @@ def test_middle_course_has_a_slot_of_its_own(spark):
 
 def test_no_enrollments_give_no_exams(spark):
     assert exam_timetable(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_steps_are_cut_by_courses_and_by_clashes(spark, monkeypatch):
+    steps, place = [], timetable._place_block
+
+    def counted(spots, earlier, placed, number):
+        steps.append(number)
+        return place(spots, earlier, placed, number)
+
+    monkeypatch.setattr(timetable, "_place_block", counted)
+    rows = [(1, student, course) for student in range(3) for course in range(student * 10, student * 10 + 10)]
+    rows += [(1, student, student) for student in range(100, 2100)]
+    expected, _ = placed_one_by_one(rows)
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {tuple(r[:2]): tuple(r[2:]) for r in exam_timetable(table).collect()}
+    assert found == expected and len(steps) == 1
+    steps.clear()
+    found = {tuple(r[:2]): tuple(r[2:]) for r in exam_timetable(table, most_clashes=100).collect()}
+    assert found == expected and len(steps) == 3
