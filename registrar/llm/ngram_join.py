@@ -1,14 +1,13 @@
 """Linking texts that share most of their word shingles, exactly.
 
 Two texts are linked when their shingle sets have a Jaccard similarity of at
-least so many per cent. Then the overlap T of the sets is so large that their
-rarest shingles can't all differ: each text is looked for only under a few of
-its rarest ones, and only if enough of these occur elsewhere. Texts that meet
-under a shingle form a search group. Inside a group an
-inverted list per shingle tells which texts hold it, and a text's partners are
-those that occur on at least T of its lists. The short lists are merged
-through a heap; the long ones are only probed, by binary search, for texts
-that the short ones leave in question.
+least so many per cent. Then only a few shingles are in one of the sets alone.
+Both sets are cut by hash into more pieces than that, so that some pieces must
+be equal. A text is looked for only under pieces that occur elsewhere. As a piece
+holds several shingles, texts that merely use the same phrases don't meet,
+however many there are. Texts that meet under a piece form a search group.
+Inside a group an inverted list per shingle tells which texts hold it. How often
+a text occurs on another one's lists is their overlap.
 
 Texts with equal sets are one class, so exact copies are never compared. A
 search group above PART classes is split into parts, each with the group's
@@ -19,12 +18,8 @@ are already connected add nothing.
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from heapq import merge
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.llm.components import Forest, components, with_smallest
-from registrar.llm.inputs import draw, read, save
+from registrar.llm.inputs import read, save
 
 PART = 256
-SAMPLE = 5000
-COMMON = 100_000
-MARKS = 1 << 26
+MARKS = 1 << 28
+AT_ONCE = 1 << 20  # entries of inverted lists
 BUCKET = 1 << 15  # bits in one of Spark's bitmaps
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
@@ -70,46 +64,36 @@ def overlap_needed(size: int, per_cent: int) -> int:
     return -(-per_cent * size // 100)
 
 
-class RareFirst:
-    """An order of shingles that puts those common in a sample last, the commonest at the end."""
+class SizeClasses:
+    """Set sizes cut into classes, so that similar enough sets are in the same or in adjacent ones."""
 
-    def __init__(self, common: np.ndarray, counts: np.ndarray):
-        order = np.argsort(common)
-        self.common, self.counts = common[order], counts[order]
+    def __init__(self, per_cent: int):
+        self.per_cent, self.largest = per_cent, [1]
 
-    def first(self, found: np.ndarray, count: int) -> np.ndarray:
-        if not len(self.common):
-            return found[:count]
-        place = np.minimum(np.searchsorted(self.common, found), len(self.common) - 1)
-        counts = np.where(self.common[place] == found, self.counts[place], 0)
-        return found[np.argsort(counts, kind="stable")[:count]]
+    def of(self, size: int) -> list[tuple[int, int, int]]:
+        """The one or two classes where a set of ``size`` looks for partners.
 
+        Each comes with its number, with how many shingles two similar enough
+        sets up to its largest size may have apart, and how many pieces
+        more than that a set is cut into.
+        """
+        top = 100 * size // self.per_cent
+        while self.largest[-1] < top:
+            self.largest.append(max(self.largest[-1] + 1, 100 * self.largest[-1] // self.per_cent))
+        found = []
+        for number in range(bisect_left(self.largest, size), bisect_left(self.largest, top) + 1):
+            apart = 2 * self.largest[number] * (100 - self.per_cent) // (100 + self.per_cent)
+            found.append((number, apart, apart // 4 + 1))
+        return found
 
-def common_shingles(docs: DataFrame, width: int, sample: int, keep: int) -> RareFirst:
-    """The commonest shingles of about ``sample`` texts, at most ``keep`` of them.
 
-    The order that comes of it has no influence on which texts are linked,
-    only on how many others each is compared with.
-    """
-
-    @F.arrow_udf("array<long>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        found = [shingles(t.as_py(), width).view(np.int64) for t in texts]
-        return pa.array(found, pa.list_(pa.int64()))
-
-    drawn = draw(docs, "doc_id", sample, docs.select("doc_id").count())
-    counts = (
-        drawn.select(F.explode(hashes("text")).alias("shingle"))
-        .groupBy("shingle")
-        .count()
-        .where("count > 2")
-        .orderBy(F.desc("count"), "shingle")
-        .limit(keep)
-        .toPandas()
-    )
-    return RareFirst(
-        counts["shingle"].to_numpy(np.int64).view(np.uint64), counts["count"].to_numpy(np.int64)
-    )
+def piece_codes(found: np.ndarray, number: int, pieces: int) -> np.ndarray:
+    """Cut a set into ``pieces`` by its shingles' hashes; a 64-bit number for what each one holds."""
+    codes = (np.arange(1, pieces + 1, dtype=np.uint64) + np.uint64(number << 32)) * _MIX
+    codes ^= codes >> _SHIFT
+    np.add.at(codes, (found % np.uint64(pieces)).astype(np.intp), found * _MIX)
+    codes *= _MIX
+    return codes ^ (codes >> _SHIFT)
 
 
 SKETCH = pa.schema(
@@ -117,32 +101,30 @@ SKETCH = pa.schema(
         ("size", pa.int64()),
         ("node", pa.int64()),
         ("expected", pa.int32()),
-        ("rare", pa.list_(pa.int64())),
+        ("pieces", pa.list_(pa.int64())),
     ]
 )
 
 
-def sketch(
-    spark: SparkSession, text: Column, width: int, per_cent: int, order: RareFirst
-) -> Column:
-    """A struct of the set's size, its code ``node`` and its rarest shingles.
+def sketch(text: Column, width: int, per_cent: int) -> Column:
+    """A struct of the set's size, its code ``node`` and the codes of its pieces.
 
-    A set shares at least ``expected`` of these shingles with any partner. Both
-    look at spare + n of their own, where spare is how many may differ, so
-    they have n in common; a smaller partner has a somewhat smaller n.
+    A shingle that only one of two sets holds changes one piece. With more
+    pieces than there can be such shingles, a set has at least ``expected``
+    pieces in common with any partner.
     """
-    rare = spark.sparkContext.broadcast(order)
 
-    @F.arrow_udf("size long, node long, expected int, rare array<long>")
+    @F.arrow_udf("size long, node long, expected int, pieces array<long>")
     def run(texts: pa.Array) -> pa.Array:
-        rows = []
+        rows, classes = [], SizeClasses(per_cent)
         for text in texts:
             found = shingles(text.as_py(), width)
-            size = len(found)
-            smallest = overlap_needed(size, per_cent)
-            spare, least_spare = size - smallest, smallest - overlap_needed(smallest, per_cent)
-            rarest = rare.value.first(found, spare + spare // 2 + 1).view(np.int64)
-            rows.append((size, set_code(found) if size else None, least_spare // 2 + 1, rarest))
+            if not len(found):
+                rows.append((0, None, 1, []))
+                continue
+            places = classes.of(len(found))
+            codes = [piece_codes(found, number, apart + spare) for number, apart, spare in places]
+            rows.append((len(found), set_code(found), places[0][2], np.concatenate(codes).view(np.int64)))
         columns = zip(*rows) if rows else [()] * len(SKETCH)
         arrays = [pa.array(column, field.type) for column, field in zip(columns, SKETCH)]
         return pa.StructArray.from_arrays(arrays, fields=list(SKETCH))
@@ -151,32 +133,27 @@ def sketch(
 
 
 def search(sets: list[np.ndarray], asking: Iterable[int], per_cent: int) -> Forest:
-    """Join each asking set with all sets similar enough; sets already joined are passed over."""
-    lists: dict[int, list[int]] = defaultdict(list)
-    members = [found.tolist() for found in sets]
-    for number, found in enumerate(members):
-        for shingle in found:
-            lists[shingle].append(number)
+    """Join each asking set with all sets similar enough."""
+    sizes = np.array([len(found) for found in sets])
+    ends = np.cumsum(sizes)
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    lists = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    lengths = np.bincount(shingle)
+    starts = np.cumsum(lengths) - lengths
     groups = Forest(len(sets))
     for number in asking:
-        own = sorted((lists[shingle] for shingle in members[number]), key=len)
-        if not own or len(own[-1]) == 1:
+        size = int(sizes[number])
+        own = shingle[ends[number] - size : ends[number]]
+        own = own[lengths[own] > 1]
+        if len(own) < overlap_needed(size, per_cent):
             continue
-        size, needed = len(own), overlap_needed(len(own), per_cent)
-        # The longer the longest list, the fewer lists are worth probing.
-        n_long = min(needed - 1, int(needed / (0.01 * math.log2(len(own[-1])) + 1)))
-        short, long = own[: size - n_long], own[size - n_long :]
-        for other, found in groupby(merge(*short)):
-            count = sum(1 for _ in found)
-            if count + n_long < needed or groups.root(other) == groups.root(number):
-                continue
-            for left, numbers in enumerate(reversed(long)):
-                if count + n_long - left < needed:
-                    break
-                place = bisect_left(numbers, other)
-                count += place < len(numbers) and numbers[place] == other
-            if 100 * count >= per_cent * (size + len(members[other]) - count):
-                groups.join(number, other)
+        shared = np.zeros(len(sets), np.int64)
+        for some in np.array_split(own, 1 + int(lengths[own].sum()) // AT_ONCE):
+            count = lengths[some]
+            entries = np.arange(count.sum()) + np.repeat(starts[some] - np.cumsum(count) + count, count)
+            shared += np.bincount(lists[entries], minlength=len(sets))
+        for other in np.flatnonzero(100 * shared >= per_cent * (size + sizes - shared)).tolist():
+            groups.join(number, other)
     return groups
 
 
@@ -208,12 +185,12 @@ def search_groups(texts: DataFrame, routes: DataFrame, width: int, per_cent: int
     return sent.groupBy(*place).applyInArrow(run, "node long, other long")
 
 
-def shared_shingles(looked_up: DataFrame) -> DataFrame:
-    """The shingles that two or more nodes are looked up under, with the least such node."""
-    shared = looked_up.groupBy(F.col("shingle").alias("of")).agg(
+def shared_pieces(looked_up: DataFrame) -> DataFrame:
+    """The pieces that two or more nodes are looked up under, with the least such node."""
+    shared = looked_up.groupBy(F.col("piece").alias("of")).agg(
         F.min("node").alias("group"), F.max("node").alias("last"), F.count("*").alias("uses")
     )
-    return save(shared.where(F.col("group") < F.col("last")).drop("last"), "shared-shingles")
+    return save(shared.where(F.col("group") < F.col("last")).drop("last"), "shared-pieces")
 
 
 CANDIDATE = pa.schema(
@@ -227,11 +204,11 @@ CANDIDATE = pa.schema(
 
 
 def candidates(sketches: DataFrame, shared: DataFrame) -> DataFrame:
-    """Texts that may share enough rare shingles with others, with these shingles.
+    """Texts that may have enough pieces in common with others, with these pieces.
 
-    One of MARKS bits is set for each shingle in ``shared``, and a text's are
-    looked up there. Most shingles occur in one text only and so never leave
-    the task that reads them. Shingles may meet on a bit, so a few too many are
+    One of MARKS bits is set for each piece in ``shared``, and a text's are
+    looked up there. Most pieces occur in one text only and so never leave
+    the task that reads them. Pieces may meet on a bit, so a few too many are
     listed, the more the more bits are set, but none is missed.
     """
     slot = F.pmod("of", F.lit(MARKS)) + 1
@@ -246,43 +223,43 @@ def candidates(sketches: DataFrame, shared: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared_marks.value
         for batch in batches:
-            shingle = batch["rare"].flatten().to_numpy()
-            row = np.repeat(np.arange(len(batch)), batch["rare"].value_lengths().to_numpy())
-            slot = shingle % MARKS
+            piece = batch["pieces"].flatten().to_numpy()
+            row = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().to_numpy())
+            slot = piece % MARKS
             marked = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
             counts = np.bincount(row[marked], minlength=len(batch))
             enough = counts >= batch["expected"].to_numpy()
             ends = np.concatenate([[0], np.cumsum(counts[enough])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, shingle[marked & enough[row]])
+            lists = pa.ListArray.from_arrays(ends, piece[marked & enough[row]])
             chosen = batch.filter(pa.array(enough))
             columns = [chosen["node"], chosen["text_key"], chosen["expected"], lists]
             yield pa.record_batch(columns, schema=CANDIDATE)
 
-    rows = sketches.where("node IS NOT NULL").select("node", "text_key", "expected", "rare")
+    rows = sketches.where("node IS NOT NULL").select("node", "text_key", "expected", "pieces")
     return rows.mapInArrow(run, "node long, key long, least int, shared array<long>")
 
 
 def search_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes that may share enough rare shingles with others, and the search groups they belong to.
+    """Nodes that may have enough pieces in common with others, and the search groups they belong to.
 
-    The first result has a text's ``key`` per ``node``. A node that shares n
-    of its rare shingles with any partner may leave out the n - 1 of them that
+    The first result has a text's ``key`` per ``node``. A node that has n
+    pieces in common with any partner may leave out the n - 1 of them that
     are used most, and still meets the partner under one of the others.
     """
-    shared = shared_shingles(sketches.select("node", F.explode("rare").alias("shingle"))).select("of", "uses")
+    shared = shared_pieces(sketches.select("node", F.explode("pieces").alias("piece"))).select("of", "uses")
     chosen = save(candidates(sketches, shared).dropDuplicates(["node"]), "candidates")
-    order = Window.partitionBy("node").orderBy(F.desc("uses"), "shingle")
+    order = Window.partitionBy("node").orderBy(F.desc("uses"), "piece")
     kept = (
-        chosen.select("node", "least", F.explode("shared").alias("shingle"))
-        .join(shared, F.col("shingle") == F.col("of"))
+        chosen.select("node", "least", F.explode("shared").alias("piece"))
+        .join(shared, F.col("piece") == F.col("of"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") >= F.col("least"))
-        .select("node", "shingle")
+        .select("node", "piece")
     )
-    kept = save(kept, "search-shingles")
-    groups = shared_shingles(kept).select("of", "group")
+    kept = save(kept, "search-pieces")
+    groups = shared_pieces(kept).select("of", "group")
     members = save(
-        kept.join(groups, F.col("shingle") == F.col("of")).select("group", "node").distinct(), "search-groups"
+        kept.join(groups, F.col("piece") == F.col("of")).select("group", "node").distinct(), "search-groups"
     )
     return chosen.select("node", "key").join(members.select("node").distinct(), "node", "left_semi"), members
 
@@ -347,8 +324,7 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, per_cent: int)
 
 def sketch_documents(docs: DataFrame, width: int, per_cent: int) -> DataFrame:
     """Per row of ``docs`` its id, a hash of its text, and what is needed to find similar texts."""
-    order = common_shingles(docs, width, SAMPLE, COMMON)
-    found = sketch(docs.sparkSession, docs["text"], width, per_cent, order)
+    found = sketch(docs["text"], width, per_cent)
     sketches = docs.select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("sketch"))
     return save(sketches.select("doc_id", "text_key", "sketch.*"), "sketches")
 

@@ -203,6 +203,18 @@ def test_ngram_groups_equal_all_pairs(spark, monkeypatch, width, per_cent, part)
     assert sorted((repr(r.doc_id), r.n_shingles, r.component_id) for r in found) == similar_by_force(rows, width, per_cent)
 
 
+def test_only_near_copies_are_searched_for(spark):
+    """Every three words of these made-up texts occur in many others, but only two texts are near copies."""
+    rng = random.Random(8)
+    texts = [rng.choices("abcdefghijkl", k=120) for _ in range(400)]
+    texts.append([*texts[0][:60], "z", *texts[0][61:]])
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sketches = ngram_join.sketch_documents(table, 3, 90)
+    chosen, _ = ngram_join.search_members(sketches)
+    found = chosen.join(sketches, "node").select("doc_id").collect()
+    assert {r.doc_id for r in found} == {0, 400}
+
+
 def test_one_text_stays_per_group(docs):
     kept = ngram_join.keep_one_per_group(docs)
     assert kept.columns == docs.columns
