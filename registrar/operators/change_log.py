@@ -11,12 +11,12 @@ TRIPLE = ["student_id", "course_id", "semester"]
 
 
 def enrollment_survivors(raw: DataFrame, cleaned: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
-    """(enrollment_id, survivor_id): the cleaned row that stands for each raw enrollment."""
-    moved = raw.select("enrollment_id", *TRIPLE).distinct()
-    moved = repoint(moved, "student_id", maps["students"], "student_id")
+    """(enrollment_id, survivor_id): the cleaned row that stands for each enrollment that was merged away."""
+    moved = repoint(raw.select("enrollment_id", *TRIPLE), "student_id", maps["students"], "student_id")
     moved = repoint(moved, "course_id", maps["courses"], "course_id")
     kept = cleaned.select(*TRIPLE, F.col("enrollment_id").alias("survivor_id"))
-    return moved.join(kept, TRIPLE).select("enrollment_id", "survivor_id")
+    merged = moved.join(kept, TRIPLE).where("enrollment_id <> survivor_id")
+    return merged.select("enrollment_id", "survivor_id").distinct()
 
 
 def table_changes(
@@ -29,7 +29,8 @@ def table_changes(
     only entry names the row that stands for it. Values are written as text.
     """
     others = [c for c in raw.columns if c != key]
-    before = raw.distinct().select(F.col(key).alias("row_id"), F.struct(*others).alias("old"))
+    # Placed by key, rows need no second shuffle to meet their cleaned versions.
+    before = raw.repartition(key).distinct().select(F.col(key).alias("row_id"), F.struct(*others).alias("old"))
     after = cleaned.select(F.col(key).alias("row_id"), F.struct(*others).alias("new"))
     joined = before.join(after, "row_id", "left")
     merged = F.lit(None).cast("long")

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from conftest import data_dir
+from registrar.operators.change_log import table_changes
 from registrar.operators.matching import _keyed, match_registrations
 from registrar.operators.profile import profile_table
 from registrar.plans import cleaning as jobs
@@ -131,3 +132,14 @@ def test_long_names_are_looked_up_as_often_as_short_ones(spark):
     people = [(1, "Ada", date(2001, 2, 3)), (2, "x" * 300, date(2001, 2, 3))]
     keyed = _keyed(spark.createDataFrame(people, "student_id long, name string, dob date"), "student_id", "old")
     assert {r.student_id: r["count"] for r in keyed.groupBy("student_id").count().collect()} == {1: 6, 2: 6}
+
+
+def test_change_log_moves_each_table_once(spark):
+    """Neither the stored rows nor their cleaned versions are shuffled twice to be compared."""
+    raw = spark.createDataFrame([(1, "a "), (1, "a "), (2, "b"), (3, "b")], "id long, name string")
+    cleaned = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    survivors = spark.createDataFrame([(3, 2)], "id long, survivor_id long")
+    changes = table_changes("people", *(df.hint("merge") for df in (raw, cleaned)), "id", survivors.hint("merge"))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert sorted(tuple(r) for r in changes.collect()) == [("people", 1, "name", "a ", "a"), ("people", 3, "id", "3", "2")]
