@@ -9,9 +9,15 @@ however many there are. Texts that meet under a piece form a search group.
 Inside a group an inverted list per shingle tells which texts hold it. How often
 a text occurs on another one's lists is their overlap.
 
-Texts with equal sets are one class, so exact copies are never compared. A
-search group above PART classes is split into parts, each with the group's
-first class. Afterwards only classes that stand outside the group's main
+Texts with equal sets are one class, so exact copies are never compared. The
+classes of a search group above PART have much in common, be it the text that all
+were made from or a passage that all quote. What tells them apart is how each
+differs from the shingles that most of them hold. Those that differ little are
+linked with the one that differs least. Any other link needs differences in
+common, so the group is replaced by smaller ones that share a rare difference.
+
+Should such a group still be above PART, it is split into parts, each with the
+group's first class. Afterwards only classes that stand outside the group's main
 component are searched for in all its parts, since links between classes that
 are already connected add nothing.
 """
@@ -20,17 +26,19 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.llm.components import Forest, components, with_smallest
 from registrar.llm.inputs import read, save
 
 PART = 256
+REFERENCES = 64  # members that tell what a large group has in common
 MARKS = 1 << 28
 AT_ONCE = 1 << 20  # entries of inverted lists
 BUCKET = 1 << 15  # bits in one of Spark's bitmaps
@@ -157,6 +165,13 @@ def search(sets: list[np.ndarray], asking: Iterable[int], per_cent: int) -> Fore
     return groups
 
 
+def gather(texts: DataFrame, routes: DataFrame, place: list[str]) -> GroupedData:
+    """Send the texts of nodes to where ``routes`` says, grouped by the columns ``place``."""
+    # Small groups can take long, so they are dealt out by number and not by size.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return save(routes, "routes").join(texts, "node").repartition(tasks, *place).groupBy(*place)
+
+
 def search_groups(texts: DataFrame, routes: DataFrame, width: int, per_cent: int) -> DataFrame:
     """Links found in search groups.
 
@@ -178,11 +193,111 @@ def search_groups(texts: DataFrame, routes: DataFrame, width: int, per_cent: int
         high, low = zip(*links) if links else ((), ())
         return pa.table({"node": pa.array(high, pa.int64()), "other": pa.array(low, pa.int64())})
 
-    # Small groups can take long, so they are dealt out by number and not by size.
-    place = ["group", "part", "turn"]
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = save(routes, "routes").join(texts, "node").repartition(tasks, *place)
-    return sent.groupBy(*place).applyInArrow(run, "node long, other long")
+    return gather(texts, routes, ["group", "part", "turn"]).applyInArrow(run, "node long, other long")
+
+
+DIFFERENCES = pa.schema(
+    [
+        ("group", pa.int64()),
+        ("node", pa.int64()),
+        ("size", pa.int64()),
+        ("apart", pa.list_(pa.int64())),
+    ]
+)
+
+
+def differences(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The shingles ``apart`` that either a member or most of its group has, but not both.
+
+    ``members`` has ``group``, ``node`` and the group's number of ``parts``.
+    About REFERENCES members of a group are sent to all its parts, to tell what
+    most of it has. Differences that are rare among them come first.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        refers = table["refers"].to_pylist()
+        sets = [shingles(text.as_py(), width) for text in table["text"]]
+        known = [found for found, reference in zip(sets, refers) if reference]
+        held, counts = np.unique(np.concatenate([*known, np.empty(0, np.uint64)]), return_counts=True)
+        most = 2 * counts > len(known)
+        uses = dict(zip(held.tolist(), np.where(most, len(known) - counts, counts).tolist()))
+        rows = []
+        for group, node, found, reference in zip(
+            table["group"].to_pylist(), table["node"].to_pylist(), sets, refers
+        ):
+            if not reference:
+                apart = np.setxor1d(found, held[most], assume_unique=True).tolist()
+                apart.sort(key=lambda shingle: (uses.get(shingle, 0), shingle))
+                rows.append((group, node, len(found), np.array(apart, np.uint64).view(np.int64)))
+        columns = zip(*rows) if rows else [()] * len(DIFFERENCES)
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, DIFFERENCES)], schema=DIFFERENCES)
+
+    own = members.select(
+        "group", "node", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.lit(False).alias("refers")
+    )
+    chosen = F.pmod(F.xxhash64("node", F.lit(2)), F.ceil(F.col("parts") * PART / REFERENCES)) == 0
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    references = members.where(chosen).select("group", "node", every_part.alias("part"), F.lit(True).alias("refers"))
+    sent = gather(texts, own.unionByName(references), ["group", "part"])
+    return sent.applyInArrow(run, "group long, node long, size long, apart array<long>")
+
+
+def finer_groups(
+    texts: DataFrame, members: DataFrame, width: int, per_cent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Links inside large groups, and smaller groups in which all others can be found.
+
+    Two sets are similar enough if the shingles that only one of them holds,
+    times ``each``, are at most ``spare`` times both sizes. A set's ``excess`` is
+    the same for its differences from the common shingles. If the excesses of
+    two sets add up to 0 or less, they are linked. Otherwise they are linked only
+    if they share differences, at least the sum through ``2 * each``. As many less
+    one may be left out at the end of both lists, and the two still meet.
+    """
+    each, spare = 100 + per_cent, 100 - per_cent
+    apart = differences(texts, members, width)
+    apart = save(apart.withColumn("excess", each * F.size("apart") - spare * F.col("size")), "differences")
+    centre = apart.groupBy(F.col("group").alias("of")).agg(
+        F.min("excess").alias("least"), F.min_by("node", F.struct("excess", "node")).alias("centre")
+    )
+    apart = apart.join(save(centre, "centres"), F.col("group") == F.col("of"))
+    excess, least = F.col("excess"), F.col("least")
+    links = apart.where(excess + least <= 0).select("node", F.col("centre").alias("other"))
+
+    def listed(*shared: Column) -> Column:
+        return F.size("apart") + 1 - F.greatest(F.lit(1), *(F.ceil(bound) for bound in shared))
+
+    # Of two sets, the one with the larger excess asks. It isn't linked with the centre.
+    # Its partner has at least the centre's excess, and is larger by 100 / per_cent at most.
+    asked = listed((excess + F.greatest(excess, 1 - least)) / (2 * each))
+    larger = (per_cent * excess - 100 * spare * F.col("size")) / (per_cent * each)
+    asking = F.when(excess + least > 0, listed((excess + least) / (2 * each), larger)).otherwise(0)
+    first = apart.select("node", "apart", asked.alias("asked"), asking.alias("asking"))
+    first = first.select(
+        "node", "asked", "asking", F.posexplode(F.slice("apart", 1, F.greatest("asked", "asking", F.lit(0)).cast("int")))
+    )
+    uses = first.groupBy("node", F.col("col").alias("shingle")).agg(
+        F.max(F.col("pos") < F.col("asked")).alias("asked"), F.max(F.col("pos") < F.col("asking")).alias("asks")
+    )
+    uses = save(uses, "rare-differences")
+    # A change of one word is several differences, shared by the same sets: these are one group.
+    met = uses.groupBy(F.col("shingle").alias("of")).agg(
+        F.bit_xor(F.xxhash64("node")).alias("group"),
+        F.count("*").alias("sets"),
+        F.max("asked").alias("asked"),
+        F.max("asks").alias("asks"),
+    )
+    met = save(met.where("sets > 1 AND asked AND asks").select("of", "group"), "shared-differences")
+    finer = uses.join(met, F.col("shingle") == F.col("of")).select("group", "node").distinct()
+    return save(links, "centre-links"), save(finer, "finer-groups")
+
+
+def group_parts(members: DataFrame) -> DataFrame:
+    """The groups ``of`` more than PART members, with their ``first`` one and the number of ``parts`` they need."""
+    sizes = members.groupBy(F.col("group").alias("of")).agg(
+        F.min("node").alias("first"), F.ceil(F.count("*") / PART).cast("int").alias("parts")
+    )
+    return save(sizes.where("parts > 1"), "large-groups")
 
 
 def shared_pieces(looked_up: DataFrame) -> DataFrame:
@@ -264,6 +379,27 @@ def search_members(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return chosen.select("node", "key").join(members.select("node").distinct(), "node", "left_semi"), members
 
 
+def split_large_groups(
+    texts: DataFrame, members: DataFrame, width: int, per_cent: int
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Replace large groups by finer ones as long as that leaves half as many parts or fewer.
+
+    Returns the members of all groups, the groups that are still large, and the links found.
+    """
+    links, most = [], None
+    while True:
+        large = group_parts(members)
+        parts = large.agg(F.sum("parts")).first()[0]
+        if not parts or (most is not None and parts > most):
+            return members, large, links
+        most = parts // 2
+        crowded = members.join(large, F.col("group") == F.col("of"))
+        near, finer = finer_groups(texts, crowded, width, per_cent)
+        small = members.join(large, F.col("group") == F.col("of"), "left_anti")
+        members = save(small.union(finer).distinct(), "search-groups")
+        links.append(near)
+
+
 def find_links(docs: DataFrame, sketches: DataFrame, width: int, per_cent: int) -> DataFrame:
     """Links that connect all classes whose sets are similar enough, directly or over others."""
     chosen, members = search_members(sketches)
@@ -274,12 +410,7 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, per_cent: int)
         .dropDuplicates(["node"]),
         "search-texts",
     )
-    large = save(
-        members.groupBy(F.col("group").alias("of"))
-        .agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-        .where("parts > 1"),
-        "large-groups",
-    )
+    members, large, near = split_large_groups(texts, members, width, per_cent)
     placed = (
         members.join(large, F.col("group") == F.col("of"), "left")
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -287,11 +418,12 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, per_cent: int)
         .drop("of")
     )
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    own_part = F.when(F.col("group") == F.col("node"), every_part).otherwise(F.array("part"))
+    own_part = F.when(F.col("first") == F.col("node"), every_part).otherwise(F.array("part"))
     routes = placed.select(
         "group", "node", F.explode(own_part).alias("part"), F.lit(0).alias("turn"), F.lit(True).alias("asks")
     )
     links = save(search_groups(texts, routes, width, per_cent), "found-links")
+    links = reduce(DataFrame.union, near, links)
     if large.isEmpty():
         return links
 

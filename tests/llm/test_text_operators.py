@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from registrar.llm import (
     embedding_links,
+    inputs,
     language_id,
     mixing,
     ngram_join,
@@ -215,6 +216,33 @@ def test_only_near_copies_are_searched_for(spark):
     assert {r.doc_id for r in found} == {0, 400}
 
 
+def test_many_copies_of_one_text_are_sent_to_few_searches(spark, monkeypatch):
+    """Most of these made-up copies of one text are too different from each other to be linked."""
+    monkeypatch.setattr(ngram_join, "PART", 8)
+    monkeypatch.setattr(ngram_join, "REFERENCES", 8)
+    rng = random.Random(3)
+    base, copies = prose(rng, 150), []
+    for number in range(120):
+        again = number % 10 == 9
+        words = list(copies[-1] if again else base)
+        for change in range(1 if again else 4):
+            words[rng.randrange(len(words))] = f"new{number}x{change}"
+        copies.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(copies)]
+    sent = []
+
+    def save(df, purpose):
+        saved = inputs.save(df, purpose)
+        if purpose == "routes":
+            sent.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(ngram_join, "save", save)
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert sorted((repr(r.doc_id), r.n_shingles, r.component_id) for r in found) == similar_by_force(rows, 5, 80)
+    assert max(sent) < 100 * len(rows)
+
+
 def test_one_text_stays_per_group(docs):
     kept = ngram_join.keep_one_per_group(docs)
     assert kept.columns == docs.columns
