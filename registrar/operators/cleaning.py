@@ -179,8 +179,11 @@ def deduplicate_enrollments(
     repointed = repoint(repointed, "course_id", courses_map, "course_id")
     triple = ["student_id", "course_id", "semester"]
     rest = [c for c in columns if c not in triple]
+    # Hardly any rows merge, so adding them up before the shuffle would only hold a
+    # task's whole part of the table in memory.
+    placed = repointed.repartition(*triple)
     # One aggregate per column, so that unread columns are pruned.
-    first = repointed.groupBy(*triple).agg(*[F.min_by(c, "enrollment_id").alias(c) for c in rest])
+    first = placed.groupBy(*triple).agg(*[F.min_by(c, "enrollment_id").alias(c) for c in rest])
     return first.select(*columns)
 
 

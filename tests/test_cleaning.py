@@ -234,3 +234,14 @@ def test_cleaned_reports_equal_reports_on_published_tables(spark, tmp_path):
     ]
     for lazy, published in pairs:
         assert rows_of(lazy) == rows_of(published)
+
+
+def test_enrollments_are_shuffled_before_they_are_merged(spark):
+    """Merging first would hold each task's whole part of the table in memory."""
+    enrollments = spark.createDataFrame([], schemas.ENROLLMENTS)
+    ids = "id long, survivor_id long"
+    people = spark.createDataFrame([], ids).withColumnRenamed("id", "student_id")
+    courses = spark.createDataFrame([], ids).withColumnRenamed("id", "course_id")
+    merged = cleaning.deduplicate_enrollments(enrollments, people, courses)
+    plan = merged._jdf.queryExecution().analyzed().toString()
+    assert "Repartition" in plan[plan.index("Aggregate") :]
