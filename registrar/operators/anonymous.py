@@ -28,18 +28,40 @@ def _keyed(key: str, purpose: str) -> str:
     return hmac.new(key.encode(), purpose.encode(), hashlib.sha256).hexdigest()
 
 
+def _halves(old: Column) -> tuple[Column, Column]:
+    return F.shiftrightunsigned(old.cast("long"), 32), old.cast("long").bitwiseAND(F.lit(LOW))
+
+
+def _turned(high: Column, low: Column, round_key: str) -> tuple[Column, Column]:
+    """The two halves of an id after one round."""
+    digest = F.sha2(F.concat(F.lit(round_key), low.cast("string")), 256)
+    return low, high.bitwiseXOR(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"))
+
+
+def _joined(high: Column, low: Column) -> Column:
+    return F.shiftleft(high, 32).bitwiseOR(low)
+
+
 def new_id(old: Column, key: str, kind: str) -> Column:
     """The id that stands for ``old`` among ids of this ``kind``; null stays null."""
+    halves = _halves(old)
+    for number in range(ROUNDS):
+        halves = _turned(*halves, _keyed(key, f"{kind} id {number}"))
+    return _joined(*halves)
+
 
-    def turn(halves: Column, round_key: Column) -> Column:
-        digest = F.sha2(F.concat(round_key, halves["low"].cast("string")), 256)
-        mixed = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-        return F.struct(halves["low"].alias("high"), halves["high"].bitwiseXOR(mixed).alias("low"))
+def with_new_ids(df: DataFrame, id_col: str, key: str, kind: str) -> DataFrame:
+    """``df`` with ``new_id`` in place of the ids in ``id_col``, for large tables.
 
-    old = old.cast("long")
-    halves = F.struct(F.shiftrightunsigned(old, 32).alias("high"), old.bitwiseAND(F.lit(LOW)).alias("low"))
-    keys = F.array(*(F.lit(_keyed(key, f"{kind} id {number}")) for number in range(ROUNDS)))
-    return F.aggregate(keys, halves, turn, lambda end: F.shiftleft(end["high"], 32).bitwiseOR(end["low"]))
+    Each round is a column of its own, as a round uses the one before it twice
+    and Spark may otherwise compute its digest as often.
+    """
+    halves = F.col("_high"), F.col("_low")
+    turned = df.withColumns(dict(zip(("_high", "_low"), _halves(F.col(id_col)))))
+    for number in range(ROUNDS):
+        turn = _turned(*halves, _keyed(key, f"{kind} id {number}"))
+        turned = turned.withColumns(dict(zip(("_high", "_low"), turn)))
+    return turned.withColumn(id_col, _joined(*halves)).select(*df.columns)
 
 
 def invented_name(person: Column) -> Column:
@@ -57,7 +79,7 @@ def _person(people: DataFrame, id_col: str, kind: str, key: str) -> DataFrame:
     """People under new ids with invented names; those with an address get one at a reserved domain."""
     address = F.concat(F.lit(f"{kind}."), F.lower(F.hex(id_col)), F.lit("@example.org"))
     return (
-        people.withColumn(id_col, new_id(F.col(id_col), key, kind))
+        with_new_ids(people, id_col, key, kind)
         .withColumn("name", invented_name(F.col(id_col)))
         .withColumn("email", F.when(F.col("email").isNotNull(), address))
     )
@@ -69,7 +91,6 @@ def anonymous_tables(db: dict[str, DataFrame], key: str) -> dict[str, DataFrame]
     Rows are put in the order of their new ids, in parts chosen by these ids, as
     the order of the stored rows would give the old ones away.
     """
-    student = new_id(F.col("student_id"), key, "student")
     copy = {
         "departments": db["departments"].withColumn(
             "head_of_department", new_id(F.col("head_of_department"), key, "professor")
@@ -77,11 +98,11 @@ def anonymous_tables(db: dict[str, DataFrame], key: str) -> dict[str, DataFrame]
         "professors": _person(db["professors"], "professor_id", "professor", key),
         "students": _person(db["students"], "student_id", "student", key).withColumn("dob", F.trunc("dob", "year")),
         "courses": db["courses"],
-        "enrollments": db["enrollments"]
-        .withColumn("student_id", student)
-        .withColumn("enrollment_id", new_id(F.col("enrollment_id"), key, "enrollment")),
+        "enrollments": with_new_ids(
+            with_new_ids(db["enrollments"], "student_id", key, "student"), "enrollment_id", key, "enrollment"
+        ),
         "clubs": db["clubs"],
-        "student_clubs": db["student_clubs"].withColumn("student_id", student),
+        "student_clubs": with_new_ids(db["student_clubs"], "student_id", key, "student"),
     }
     order = {name: df.columns[0] for name, df in copy.items()}
     return {
@@ -99,7 +120,12 @@ def key_from_data(tables: list[DataFrame]) -> str:
     """
     sums = []
     for df in tables:
-        digest = F.sha2(F.to_json(F.struct(*df.columns)), 256)
-        parts = [F.conv(F.substring(digest, 1 + 15 * i, 15), 16, 10).cast("decimal(20,0)") for i in range(4)]
-        sums += df.agg(*map(F.sum, parts)).first()
+        # A column of its own, so that each row is hashed once for all four parts.
+        digests = df.select(F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("digest"))
+        parts = [F.conv(F.substring("digest", 1 + 15 * i, 15), 16, 10).cast("long") for i in range(4)]
+        # Halves of 30 bits add up in a long; whole parts would need slow decimals.
+        high = [F.sum(F.shiftright(part, 30)) for part in parts]
+        low = [F.sum(part.bitwiseAND(F.lit((1 << 30) - 1))) for part in parts]
+        found = digests.agg(*high, *low).first()
+        sums += [None if h is None else (h << 30) + l for h, l in zip(found[:4], found[4:])]
     return " ".join(map(str, sums))

@@ -27,6 +27,7 @@ from registrar.functions.text import (
     normalize_name,
     simple_lower,
 )
+from registrar.session import materialize
 
 STUDENT_DOMAIN = "uni.example"
 PROFESSOR_DOMAIN = "staff.uni.example"
@@ -59,11 +60,15 @@ def regenerate_emails(
     the ``@``, as often as it takes to find an address that no row keeps.
     """
     row_id = F.col(id_col).cast("string")
+    slug = F.coalesce(email_slug(F.col(name_col)), F.concat(F.lit("user"), row_id))
+    rows = df.withColumn("_slug", F.when(F.col(email_col).isNull(), slug)).withColumn("_suffix", row_id)
+    # Read three times below, and cleaning names and addresses costs more than reading them.
+    rows = materialize(rows)
     local, at_domain = F.substring_index(F.col(email_col), "@", 1), F.lit(f"@{domain}")
     # A slug holds no underscore, so a kept address can only be in the way if it
     # is a slug followed by one id, repeated.
     kept = (
-        df.where(F.col(email_col).isNotNull() & (F.concat(local, at_domain) == F.col(email_col)))
+        rows.where(F.col(email_col).isNotNull() & (F.concat(local, at_domain) == F.col(email_col)))
         .where(local.rlike(_SUFFIXED))
         .select(
             F.regexp_extract(local, _SUFFIXED, 1).alias("_slug"),
@@ -77,8 +82,6 @@ def regenerate_emails(
             ),
         )
     )
-    slug = F.coalesce(email_slug(F.col(name_col)), F.concat(F.lit("user"), row_id))
-    rows = df.withColumn("_slug", F.when(F.col(email_col).isNull(), slug)).withColumn("_suffix", row_id)
     first = (
         rows.where(F.col("_slug").isNotNull())
         .select("_slug", F.col(id_col).alias("_id"), F.lit(False).alias("_kept"))

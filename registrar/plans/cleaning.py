@@ -34,14 +34,14 @@ from registrar.sources.tables import read_table, read_tables
 def survivor_maps(db: dict[str, DataFrame], keep: bool = False) -> dict[str, DataFrame]:
     """Duplicate maps (id -> survivor_id) of students, professors and courses.
 
-    Computed on normalized names, so padding and case do not matter. Each map
+    Names are compared normalized, so padding and case do not matter. Each map
     is used twice (dropping duplicates, repointing children); within one plan
     the two uses share their exchanges, and with ``keep`` each map is
     computed once and checkpointed for use across several jobs.
     """
     maps = {
-        "students": cleaning.student_survivors(cleaning.normalize_names(db["students"])),
-        "professors": cleaning.professor_survivors(cleaning.normalize_names(db["professors"])),
+        "students": cleaning.student_survivors(db["students"]),
+        "professors": cleaning.professor_survivors(db["professors"]),
         "courses": cleaning.course_survivors(db["courses"]),
     }
     return {name: materialize(df) for name, df in maps.items()} if keep else maps
@@ -58,6 +58,7 @@ def clean_tables(
     ``with_emails=False`` leaves out e-mail regeneration (the e-mail columns
     then hold the validated addresses only); reports that never read e-mails
     use it, because the optimizer cannot prune the regeneration join itself.
+    With e-mails, the names and addresses they depend on are computed at once.
     """
     maps = maps or survivor_maps(db)
     students = cleaning.nullify_invalid_emails(cleaning.normalize_names(db["students"]))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
-from registrar.operators.anonymous import key_from_data, new_id
+from registrar.operators.anonymous import ROUNDS, key_from_data, new_id, with_new_ids
 from registrar.plans.anonymous_copy import anonymous_university_copy, write_anonymous_copy
 from registrar.plans.cleaning import clean_tables, read_cleaned
 from registrar.schemas import TABLES, UNIVERSITY_TABLES
@@ -31,6 +31,22 @@ def test_new_ids_are_unique_keyed_and_in_no_order(spark):
     assert 900 < rising < 1100
 
 
+def test_large_tables_hash_each_id_once_a_round(spark):
+    old = [None, 0, 7, -1, 2**63 - 1, -(2**63)]
+    ids = spark.createDataFrame([(i, i) for i in old], "id long, new long").groupBy("id").agg(F.min("new").alias("new"))
+    replaced = with_new_ids(ids, "new", KEY, "student")
+    assert rows_of(replaced) == rows_of(ids.withColumn("new", new_id(F.col("new"), KEY, "student")))
+    assert replaced._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == ROUNDS
+
+
+def test_ids_and_keys_stay_those_of_earlier_copies(spark):
+    ids = spark.createDataFrame([(7,), (-1,)], "id long").select(new_id(F.col("id"), KEY, "student"))
+    assert [r[0] for r in ids.collect()] == [2178636267856786139, 4128556600528278840]
+    rows = spark.createDataFrame([(7, "a"), (8, None)], "i long, s string")
+    assert key_from_data([rows]) == "930982211556304289 1007328521255678582 739854157677836313 618830929282401341"
+    assert key_from_data([rows.limit(0)]) == "None None None None"
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_copy_keeps_structure_and_hides_people(spark, tmp_path, folder):
     raw = read_tables(spark, data_dir(folder), UNIVERSITY_TABLES)

@@ -110,6 +110,13 @@ def test_regenerated_emails_resolve_collisions(spark):
     }
 
 
+def test_names_are_cleaned_once_to_build_emails(spark):
+    df = cleaning.normalize_names(_frame(spark, [(1, " ada  AMES", None, None, "x")], schemas.STUDENTS))
+    out = cleaning.regenerate_emails(df, "student_id", "uni.example")
+    assert "transform(" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.select("name", "email").collect() == [("Ada Ames", "ada.ames@uni.example")]
+
+
 def test_regenerated_emails_pass_over_taken_suffixes(spark):
     """Made-up rows whose kept addresses look like built ones, some of them repeated."""
     rows = [(4, "Ada Ames", None), (9, "Ada Ames", None), (12, "Someone", "ada.ames_9@uni.example"),
